@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pista.plans import analytics, views
+from pista.plans import feeds as feed_jobs
+from pista.plans import tickets
+from pista.sources import sinks
+from pista.sources import feeds
 from pista.sources.tables import Tables
 
 
@@ -94,3 +98,60 @@ def duplicate_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_tickets(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return analytics.orphan_tickets(t.ticket_aereo, t.pasajero, t.vuelo)
+
+
+# Feeds
+
+def feed_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.feed_cells(_t(spark, folder).hoja_carga)
+
+
+def read_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.read_ticket_feed(_t(spark, folder).hoja_carga)
+
+
+def feed_int_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_jobs.feed_int_parse(_t(spark, folder).hoja_carga)
+
+
+def feed_bool_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_jobs.feed_bool_parse(_t(spark, folder).hoja_carga)
+
+
+def feed_unknown_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_jobs.feed_unknown_columns(_t(spark, folder).hoja_carga)
+
+
+def dedup_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_jobs.dedup_ticket_feed(_t(spark, folder).hoja_carga)
+
+
+# Ticket load
+
+def _ticket_merge(spark: SparkSession, folder: str) -> tickets.TicketMerge:
+    t = _t(spark, folder)
+    return tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+
+
+def validate_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tickets.validate_ticket_feed(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+
+
+def ticket_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tickets.ticket_feed_actions(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+
+
+def ticket_id_map(spark: SparkSession, folder: str) -> DataFrame:
+    return _ticket_merge(spark, folder).id_map
+
+
+def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the ticket feed; write the merged table and the reject file; return the table."""
+    out = sinks.new_run_folder(spark, "load_tickets")
+    m = _ticket_merge(spark, folder)
+    table = sinks.write_table(m.table, f"{out}/tablas/ticket_aereo")
+    sinks.write_rejects(m.rejects, f"{out}/rechazos/ticket_aereo")
+    sinks.write_table(m.actions.groupBy("accion").count(), f"{out}/resumen/ticket_aereo")
+    return table

@@ -16,3 +16,46 @@ def pct_sql(n: str, d: str, zero_when_undefined: bool = False) -> str:
 def key_sql(x: str) -> str:
     """The comparison key ignoring case, accents and trailing spaces."""
     return f"lower(strip_accents(rtrim({x})))"
+
+
+def lenient_int_sql(x: str) -> str:
+    s = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) "
+            f"WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({s} AS DECIMAL(38,10))) AS BIGINT) END")
+
+
+def lenient_bool_sql(x: str) -> str:
+    s = f"lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
+    return (f"CASE WHEN {s} IN ('1','true','t','yes','y','si','sí') THEN TRUE "
+            f"WHEN {s} IN ('0','false','f','no','n') THEN FALSE END")
+
+
+def ts_ok_sql(x: str) -> str:
+    """True when the text is a valid yyyy-MM-dd HH:mm:ss time."""
+    return (f"(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"AND try_strptime({x}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+
+def date_ok_sql(x: str) -> str:
+    """True when the text is a valid yyyy-MM-dd date."""
+    return (f"(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND try_strptime({x}, '%Y-%m-%d') IS NOT NULL)")
+
+
+TICKET_ROWS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM hoja_carga WHERE hoja = 'ticket_aereo'),
+hd AS (SELECT archivo, list_transform(celdas, lambda x: CASE x WHEN 'PNR' THEN 'pnr' WHEN 'PasajeroID' THEN 'pasajero_id'
+        WHEN 'VueloID' THEN 'vuelo_id' WHEN 'Asiento' THEN 'asiento' WHEN 'Estado' THEN 'estado_ticket'
+        WHEN 'FechaEmision' THEN 'fecha_emision' ELSE x END) AS cab FROM h WHERE fila = 0),
+r AS (SELECT h.archivo, h.fila, h.celdas, hd.cab FROM h JOIN hd USING (archivo) WHERE h.fila > 0),
+t AS (SELECT archivo, fila,
+        nullif(celdas[list_position(cab, 'pnr')], '') AS pnr,
+        nullif(celdas[list_position(cab, 'pasajero_id')], '') AS pasajero_id,
+        nullif(celdas[list_position(cab, 'vuelo_id')], '') AS vuelo_id,
+        nullif(celdas[list_position(cab, 'asiento')], '') AS asiento,
+        nullif(celdas[list_position(cab, 'estado_ticket')], '') AS estado_ticket,
+        nullif(celdas[list_position(cab, 'fecha_emision')], '') AS fecha_emision,
+        nullif(celdas[list_position(cab, 'id')], '') AS id
+      FROM r)
+"""
