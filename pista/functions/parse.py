@@ -60,7 +60,7 @@ def bool_token_known(c) -> Column:
 def parse_date(c) -> Column:
     """yyyy-MM-dd text to a date; impossible dates such as 2024-02-30 are null."""
     s = _col(c)
-    return F.when(s.rlike(_DATE_RE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_DATE_RE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_timestamp(c) -> Column:

@@ -8,11 +8,14 @@ work folder, ``spark.checkpoint.dir``, in a fresh subfolder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pista.plans import analytics, views
 from pista.plans import feeds as feed_jobs
-from pista.plans import tickets
+from pista.plans import masters, tickets
 from pista.sources import sinks
+from pista.sources.tables import empty_table
+from pista.specs import MASTER_ORDER, TABLES
 from pista.sources import feeds
 from pista.sources.tables import Tables
 
@@ -155,3 +158,84 @@ def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_rejects(m.rejects, f"{out}/rechazos/ticket_aereo")
     sinks.write_table(m.actions.groupBy("accion").count(), f"{out}/resumen/ticket_aereo")
     return table
+
+
+# Master loads
+
+def _persist(out: str):
+    def persist(df: DataFrame, label: str) -> DataFrame:
+        return sinks.write_table(df, f"{out}/evaluado/{label}")
+    return persist
+
+
+def _summary(actions: DataFrame, table: str) -> DataFrame:
+    return actions.groupBy("accion").count().select(F.lit(table).alias("tabla"), "accion",
+                                                    F.col("count").alias("filas"))
+
+
+def _master(spark: SparkSession, folder: str, table: str) -> tuple[str, masters.LoadResult]:
+    out = sinks.new_run_folder(spark, f"load_{table}")
+    t = _t(spark, folder)
+    parents = {fk.parent: t[fk.parent] for fk in TABLES[table].foreign_keys}
+    res = masters.load_master(t.hoja_carga, table, t[table], parents, persist=_persist(out))
+    return out, res
+
+
+def _write_load(out: str, table: str, res) -> DataFrame:
+    written = sinks.write_table(res.table, f"{out}/tablas/{table}")
+    sinks.write_rejects(res.rejects, f"{out}/rechazos/{table}")
+    sinks.write_table(_summary(res.actions, table), f"{out}/resumen/{table}")
+    return written
+
+
+def _load_master_job(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        out, res = _master(spark, folder, table)
+        return _write_load(out, table, res)
+    job.__name__ = f"load_{table}"
+    job.__doc__ = f"Insert-if-missing load of the {table} sheet; writes table, rejects and counts."
+    return job
+
+
+load_airlines = _load_master_job("aerolinea")
+load_airports = _load_master_job("aeropuerto")
+load_terminals = _load_master_job("terminal")
+load_gates = _load_master_job("puerta")
+load_aircraft = _load_master_job("aeronave")
+load_flights = _load_master_job("vuelo")
+load_passengers = _load_master_job("pasajero")
+
+
+def _validate_master(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        out, res = _master(spark, folder, table)
+        sinks.write_rejects(res.rejects, f"{out}/rechazos/{table}")
+        return res.rejects.select("archivo", "fila", "motivos")
+    job.__name__ = f"validate_{table}_feed"
+    job.__doc__ = f"Rejected rows of the {table} sheet with their reasons; writes the reject file."
+    return job
+
+
+validate_flight_feed = _validate_master("vuelo")
+validate_passenger_feed = _validate_master("pasajero")
+
+
+def load_masters(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase one over all master sheets; writes every merged table and returns the counts per action."""
+    out = sinks.new_run_folder(spark, "load_masters")
+    t = _t(spark, folder)
+    stored = {name: t[name] for name in MASTER_ORDER}
+
+    def write(name, res):
+        return _write_load(out, name, res)
+
+    results = masters.load_masters(t.hoja_carga, stored, write=write, persist=_persist(out))
+    return spark.read.parquet(*[f"{out}/resumen/{name}" for name in results])
+
+
+def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit-log sheet into an empty log table; writes the table and rejects with reasons."""
+    out = sinks.new_run_folder(spark, "load_audit_log")
+    t = _t(spark, folder)
+    res = masters.load_audit_log(t.hoja_carga, empty_table(spark, "log_cambios"), persist=_persist(out))
+    return _write_load(out, "log_cambios", res)

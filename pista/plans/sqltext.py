@@ -59,3 +59,35 @@ t AS (SELECT archivo, fila,
         nullif(celdas[list_position(cab, 'id')], '') AS id
       FROM r)
 """
+
+
+def sheet_rows_sql(sheet: str, columns, fallbacks: dict | None = None) -> str:
+    """CTEs h, hd, r, t: a sheet's data rows as one text column per wanted header name."""
+    fallbacks = fallbacks or {}
+    cells = []
+    for c in columns:
+        if c in fallbacks:
+            alt = fallbacks[c]
+            cells.append(f"nullif(CASE WHEN list_contains(cab, '{c}') THEN celdas[list_position(cab, '{c}')] "
+                         f"ELSE celdas[list_position(cab, '{alt}')] END, '') AS {c}")
+        else:
+            cells.append(f"nullif(celdas[list_position(cab, '{c}')], '') AS {c}")
+    return f"""
+WITH h AS (SELECT DISTINCT * FROM hoja_carga WHERE hoja = '{sheet}'),
+hd AS (SELECT archivo, celdas AS cab FROM h WHERE fila = 0),
+r AS (SELECT h.archivo, h.fila, h.celdas, hd.cab FROM h JOIN hd USING (archivo) WHERE h.fila > 0),
+t AS (SELECT archivo, fila, {', '.join(cells)} FROM r)"""
+
+
+def parsed_sql(c: str, dtype: str) -> str:
+    if dtype == "bigint":
+        return lenient_int_sql(c)
+    if dtype == "int":
+        return f"TRY_CAST({lenient_int_sql(c)} AS INTEGER)"
+    if dtype == "boolean":
+        return lenient_bool_sql(c)
+    if dtype == "date":
+        return f"CASE WHEN {date_ok_sql(c)} THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+    if dtype == "timestamp_ntz":
+        return f"CASE WHEN {ts_ok_sql(c)} THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+    return c
