@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pista.plans import analytics, views
 from pista.plans import feeds as feed_jobs
-from pista.plans import masters, tickets
+from pista.plans import dependents, masters, tickets
 from pista.sources import sinks
 from pista.sources.tables import empty_table
 from pista.specs import MASTER_ORDER, TABLES
@@ -239,3 +239,47 @@ def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     res = masters.load_audit_log(t.hoja_carga, empty_table(spark, "log_cambios"), persist=_persist(out))
     return _write_load(out, "log_cambios", res)
+
+
+# Dependent loads
+
+def _dependent(spark: SparkSession, folder: str, table: str, out: str) -> masters.LoadResult:
+    t = _t(spark, folder)
+    target = empty_table(spark, table) if not TABLES[table].stored else t[table]
+    parents = {fk.parent: t[fk.parent] for fk in TABLES[table].foreign_keys}
+    return dependents.load_dependent(t.hoja_carga, table, target, parents, persist=_persist(out))
+
+
+def _load_dependent_job(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        out = sinks.new_run_folder(spark, f"load_{table}")
+        return _write_load(out, table, _dependent(spark, folder, table, out))
+    job.__name__ = f"load_{table}"
+    job.__doc__ = f"Patch-upsert load of the {table} sheet; writes table, rejects and counts."
+    return job
+
+
+load_boarding_passes = _load_dependent_job("pase_abordar")
+load_bags = _load_dependent_job("equipaje")
+load_boardings = _load_dependent_job("embarque")
+
+
+def _validate_dependent(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        out = sinks.new_run_folder(spark, f"validate_{table}")
+        res = _dependent(spark, folder, table, out)
+        sinks.write_rejects(res.rejects, f"{out}/rechazos/{table}")
+        return res.rejects.select("archivo", "fila", "motivos")
+    job.__name__ = f"validate_{table}_feed"
+    job.__doc__ = f"Rejected rows of the {table} sheet with their reasons; writes the reject file."
+    return job
+
+
+validate_pass_feed = _validate_dependent("pase_abordar")
+validate_bag_feed = _validate_dependent("equipaje")
+validate_boarding_feed = _validate_dependent("embarque")
+
+
+def bag_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
+    out = sinks.new_run_folder(spark, "bag_feed_actions")
+    return _dependent(spark, folder, "equipaje", out).actions
