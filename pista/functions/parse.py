@@ -16,10 +16,9 @@ from pista.functions.text import _col, strip_ws
 BOOL_TRUE_TOKENS = ("1", "true", "t", "yes", "y", "si", "sí")
 BOOL_FALSE_TOKENS = ("0", "false", "f", "no", "n")
 
-_INT_RE = r"^[+-]?[0-9]+$"
-# A decimal number in the plain or scientific notation: 3.9, -3.9, 1e3, 12.0, .5
+# A decimal number in the plain or scientific notation: 7, 3.9, -3.9, 1e3, 12.0, .5
 _DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN_DEC_RE = r"^([+-]?)([0-9]*)\.([0-9]*)$"
+_LEAD_RE = r"^([+-]?[0-9]*)"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -28,21 +27,15 @@ def lenient_int(c) -> Column:
     """Text to a 64-bit integer: trimmed integers exactly, decimals truncated toward zero.
 
     Anything else (empty, nan, inf, hex, '1_000', '1d', out of 64-bit range) is null.
+    Without an exponent the integer digits are taken as they are, so truncation is
+    exact however long the fraction; with one, the value goes through an exact decimal.
     """
     s = strip_ws(_col(c))
-    plain = F.regexp_extract(s, _PLAIN_DEC_RE, 2)
-    sign = F.regexp_extract(s, _PLAIN_DEC_RE, 1)
-    plain_int = F.when(plain == "", F.lit("0")).otherwise(plain)
-    return (
-        F.when(s.rlike(_INT_RE), s.try_cast("bigint"))
-        # Plain decimals keep their integer digits, so truncation is exact.
-        .when(s.rlike(_PLAIN_DEC_RE) & s.rlike(_DEC_RE),
-              F.concat(sign, plain_int).try_cast("bigint"))
-        # Scientific notation goes through an exact decimal, then truncates.
-        .when(s.rlike(_DEC_RE),
-              F.when(s.try_cast("decimal(38,10)").isNotNull(),
-                     s.try_cast("decimal(38,10)").cast("decimal(38,0)").try_cast("bigint")))
-    )
+    lead = F.regexp_extract(s, _LEAD_RE, 1)
+    whole = F.when(lead.isin("", "+", "-"), F.lit("0")).otherwise(lead)
+    return (F.when(~s.rlike(_DEC_RE), F.lit(None).cast("bigint"))
+            .when(~F.contains(F.lower(s), F.lit("e")), whole.try_cast("bigint"))
+            .otherwise(s.try_cast("decimal(38,10)").try_cast("bigint")))
 
 
 def lenient_bool(c) -> Column:

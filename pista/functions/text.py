@@ -19,9 +19,13 @@ def ci_key(c) -> Column:
     return F.collate(_col(c), COLLATION)
 
 
+# White space stripped around feed values: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from pista.plans import analytics, views
 from pista.plans import feeds as feed_jobs
-from pista.plans import dependents, masters, tickets
+from pista.plans import boarding, dependents, dictionary, masters, registration, tickets
+from pista.operators.keys import max_value
 from pista.sources import sinks
 from pista.sources.tables import empty_table
-from pista.specs import MASTER_ORDER, TABLES
+from pista.specs import DESCRIBED, MASTER_ORDER, STORED, TABLES
 from pista.sources import feeds
 from pista.sources.tables import Tables
 
@@ -283,3 +284,102 @@ validate_boarding_feed = _validate_dependent("embarque")
 def bag_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
     out = sinks.new_run_folder(spark, "bag_feed_actions")
     return _dependent(spark, folder, "equipaje", out).actions
+
+
+# Gate scans
+
+def scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return boarding.scan_outcomes(t.escaneo, t.ticket_aereo, t.puerta)
+
+
+def _new_boardings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    first = max_value(t.embarque, "id")
+    return boarding.boardings_from_outcomes(t.escaneo, t.ticket_aereo, t.puerta, first)
+
+
+def process_boardings(spark: SparkSession, folder: str) -> DataFrame:
+    """Board all scans; append boardings and audit rows, record the final counter; return the boardings."""
+    out = sinks.new_run_folder(spark, "process_boardings")
+    t = _t(spark, folder)
+    new = sinks.write_table(_new_boardings(spark, folder), f"{out}/nuevos_embarques")
+    table = f"{out}/tablas/embarque"
+    sinks.write_table(t.embarque, table)
+    sinks.append_table(boarding.as_boarding_rows(new, boarding_load_time()), table)
+    sinks.append_table(boarding.boarding_audit(new), f"{out}/tablas/log_cambios")
+    sinks.write_table(new.agg(F.coalesce(F.max("contador"), F.lit(0)).alias("contador")), f"{out}/contador")
+    return new
+
+
+def boarding_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows of bulk boarding, appended to the audit log of the run."""
+    out = sinks.new_run_folder(spark, "boarding_audit")
+    audit = boarding.boarding_audit(_new_boardings(spark, folder))
+    sinks.append_table(audit, f"{out}/tablas/log_cambios")
+    return spark.read.parquet(f"{out}/tablas/log_cambios")
+
+
+def boarding_load_time():
+    return registration.LOAD_TIME
+
+
+# Flight registration
+
+def _registration(spark: SparkSession, folder: str) -> registration.Registration:
+    t = _t(spark, folder)
+    return registration.register_flights(t.hoja_carga, t.vuelo, t.aeronave, t.aerolinea, t.aeropuerto)
+
+
+def register_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the requested flights; append accepted flights and their audit rows; return outcomes."""
+    out = sinks.new_run_folder(spark, "register_flights")
+    t = _t(spark, folder)
+    reg = _registration(spark, folder)
+    outcomes = sinks.write_table(reg.outcomes, f"{out}/resultados")
+    table = f"{out}/tablas/vuelo"
+    sinks.write_table(t.vuelo, table)
+    sinks.append_table(reg.flights, table)
+    sinks.append_table(reg.audit, f"{out}/tablas/log_cambios")
+    return outcomes
+
+
+def registration_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
+    out = sinks.new_run_folder(spark, "registration_audit")
+    sinks.append_table(_registration(spark, folder).audit, f"{out}/tablas/log_cambios")
+    return spark.read.parquet(f"{out}/tablas/log_cambios")
+
+
+# Data dictionary
+
+def _described(spark: SparkSession, folder: str, names=DESCRIBED) -> dict[str, DataFrame]:
+    t = _t(spark, folder)
+    return {name: t[name] for name in names}
+
+
+def dict_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dict_tables(_described(spark, folder))
+
+
+def dict_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dict_columns(_described(spark, folder))
+
+
+def dict_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dict_foreign_keys(_described(spark, folder, STORED))
+
+
+def dict_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dict_keys(_described(spark, folder, STORED))
+
+
+def dict_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dict_totals(spark, _described(spark, folder))
+
+
+def dictionary_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the column dictionary as one CSV file per table and return the files read back."""
+    out = sinks.new_run_folder(spark, "dictionary_export")
+    columns = sinks.write_table(dictionary.dict_columns(_described(spark, folder)), f"{out}/columnas")
+    dictionary.export_dictionary(columns, f"{out}/diccionario")
+    return dictionary.read_exported_dictionary(spark, f"{out}/diccionario")
