@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from pista.plans import analytics, views
 from pista.plans import feeds as feed_jobs
-from pista.plans import boarding, dependents, dictionary, masters, registration, tickets
+from pista.plans import boarding, dependents, dictionary, full_load, masters, registration, tickets
+from pista.plans import sql_surface as sql_surface_plan
 from pista.operators.keys import max_value
 from pista.sources import sinks
-from pista.sources.tables import empty_table
+from pista.sources.tables import empty_table, table_path
+from pista.streaming import boardings as stream
 from pista.specs import DESCRIBED, MASTER_ORDER, STORED, TABLES
+
+# Tables a whole load produces, described by the dictionary after it.
+LOADED_TABLES = STORED + ("pase_abordar", "log_cambios")
 from pista.sources import feeds
 from pista.sources.tables import Tables
 
@@ -383,3 +388,60 @@ def dictionary_export(spark: SparkSession, folder: str) -> DataFrame:
     columns = sinks.write_table(dictionary.dict_columns(_described(spark, folder)), f"{out}/columnas")
     dictionary.export_dictionary(columns, f"{out}/diccionario")
     return dictionary.read_exported_dictionary(spark, f"{out}/diccionario")
+
+
+def stream_boardings(spark: SparkSession, folder: str) -> DataFrame:
+    """Board the scans of ``folder`` as a stream to completion and return the boardings written."""
+    out = sinks.new_run_folder(spark, "stream_boardings")
+    t = _t(spark, folder)
+    first = max_value(t.embarque, "id")
+    stream.run_stream_boardings(spark, table_path(folder, "escaneo"), t.ticket_aereo, t.puerta, first,
+                                f"{out}/salida", f"{out}/checkpoint", boarding_load_time())
+    return stream.streamed_boardings(spark, f"{out}/salida")
+
+
+# Whole load and the jobs built on it
+
+def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return _described(spark, folder, STORED)
+
+
+def load_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole three-phase load; return the summary of actions per table."""
+    out = sinks.new_run_folder(spark, "load_all_feeds")
+    t = _t(spark, folder)
+    return full_load.load_all_feeds(t.hoja_carga, _stored(spark, folder), out).summary
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per table and action of the whole load (inserted, updated, ignored, rejected, repeat)."""
+    return load_all_feeds(spark, folder)
+
+
+def load_then_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The main run: the whole load, then the dictionary of the loaded tables, written as files."""
+    out = sinks.new_run_folder(spark, "load_then_dictionary")
+    t = _t(spark, folder)
+    res = full_load.load_all_feeds(t.hoja_carga, _stored(spark, folder), f"{out}/carga")
+    loaded = {name: res.tables[name] for name in LOADED_TABLES}
+    columns = sinks.write_table(dictionary.dict_columns(loaded), f"{out}/columnas")
+    sinks.write_table(dictionary.dict_tables(loaded), f"{out}/tablas")
+    sinks.write_table(dictionary.dict_foreign_keys(loaded), f"{out}/claves_foraneas")
+    sinks.write_table(dictionary.dict_keys(loaded), f"{out}/claves")
+    dictionary.export_dictionary(columns, f"{out}/diccionario")
+    return dictionary.read_exported_dictionary(spark, f"{out}/diccionario")
+
+
+def load_then_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job: merge the ticket feed, then every flight's occupancy over the merged tickets."""
+    out = sinks.new_run_folder(spark, "load_then_occupancy")
+    t = _t(spark, folder)
+    m = tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+    merged = sinks.write_table(m.table, f"{out}/tablas/ticket_aereo")
+    sinks.write_rejects(m.rejects, f"{out}/rechazos/ticket_aereo")
+    return views.flight_occupancy(t.vuelo, t.aerolinea, merged)
+
+
+def sql_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the views and procedures for SQL and run one example call of each."""
+    return sql_surface_plan.sql_surface(spark, _t(spark, folder))

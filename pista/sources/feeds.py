@@ -32,15 +32,26 @@ def headers(hoja_carga: DataFrame) -> DataFrame:
             .select("archivo", "hoja", F.col("celdas").alias("cabecera")))
 
 
-def data_rows(hoja_carga: DataFrame, sheet: str | None = None) -> DataFrame:
-    """Data rows (fila > 0) with their file's header attached."""
+def prepare_feed(hoja_carga: DataFrame) -> DataFrame:
+    """Data rows (fila > 0), each copy once, with its file's header attached as ``cabecera``.
+
+    A prepared feed can be written once (partitioned by ``hoja``) and passed
+    to every sheet reader, which then only prunes to its sheet.
+    """
     rows = distinct_rows(hoja_carga)
-    if sheet is not None:
-        rows = rows.filter(F.col("hoja") == sheet)
     head = headers(rows).drop("hoja")
     return rows.filter(F.col("fila") > 0).join(head, "archivo", "inner")
 
 
+def data_rows(hoja_carga: DataFrame, sheet: str | None = None) -> DataFrame:
+    """Data rows (fila > 0) with their file's header attached; accepts raw or prepared feeds."""
+    if "cabecera" in hoja_carga.columns:
+        rows = hoja_carga
+        return rows if sheet is None else rows.filter(F.col("hoja") == sheet)
+    rows = hoja_carga if sheet is None else hoja_carga.filter(F.col("hoja") == sheet)
+    return prepare_feed(rows)
+
+
 def feed_cells(hoja_carga: DataFrame) -> DataFrame:
     """One row per data cell: hoja, archivo, fila, posicion (1-based), columna, texto.
 
