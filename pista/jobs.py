@@ -139,7 +139,8 @@ def dedup_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ticket_merge(spark: SparkSession, folder: str) -> tickets.TicketMerge:
     t = _t(spark, folder)
-    return tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+    out = sinks.new_run_folder(spark, "ticket_merge")
+    return tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo, persist=_persist(out))
 
 
 def validate_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +160,8 @@ def ticket_id_map(spark: SparkSession, folder: str) -> DataFrame:
 def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the ticket feed; write the merged table and the reject file; return the table."""
     out = sinks.new_run_folder(spark, "load_tickets")
-    m = _ticket_merge(spark, folder)
+    t = _t(spark, folder)
+    m = tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo, persist=_persist(out))
     table = sinks.write_table(m.table, f"{out}/tablas/ticket_aereo")
     sinks.write_rejects(m.rejects, f"{out}/rechazos/ticket_aereo")
     sinks.write_table(m.actions.groupBy("accion").count(), f"{out}/resumen/ticket_aereo")
@@ -331,16 +333,17 @@ def boarding_load_time():
 
 # Flight registration
 
-def _registration(spark: SparkSession, folder: str) -> registration.Registration:
+def _registration(spark: SparkSession, folder: str, out: str) -> registration.Registration:
     t = _t(spark, folder)
-    return registration.register_flights(t.hoja_carga, t.vuelo, t.aeronave, t.aerolinea, t.aeropuerto)
+    return registration.register_flights(t.hoja_carga, t.vuelo, t.aeronave, t.aerolinea, t.aeropuerto,
+                                         persist=_persist(out))
 
 
 def register_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Register the requested flights; append accepted flights and their audit rows; return outcomes."""
     out = sinks.new_run_folder(spark, "register_flights")
     t = _t(spark, folder)
-    reg = _registration(spark, folder)
+    reg = _registration(spark, folder, out)
     outcomes = sinks.write_table(reg.outcomes, f"{out}/resultados")
     table = f"{out}/tablas/vuelo"
     sinks.write_table(t.vuelo, table)
@@ -351,7 +354,7 @@ def register_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def registration_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
     out = sinks.new_run_folder(spark, "registration_audit")
-    sinks.append_table(_registration(spark, folder).audit, f"{out}/tablas/log_cambios")
+    sinks.append_table(_registration(spark, folder, out).audit, f"{out}/tablas/log_cambios")
     return spark.read.parquet(f"{out}/tablas/log_cambios")
 
 
@@ -436,7 +439,7 @@ def load_then_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job: merge the ticket feed, then every flight's occupancy over the merged tickets."""
     out = sinks.new_run_folder(spark, "load_then_occupancy")
     t = _t(spark, folder)
-    m = tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+    m = tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo, persist=_persist(out))
     merged = sinks.write_table(m.table, f"{out}/tablas/ticket_aereo")
     sinks.write_rejects(m.rejects, f"{out}/rechazos/ticket_aereo")
     return views.flight_occupancy(t.vuelo, t.aerolinea, merged)

@@ -110,24 +110,27 @@ def insert_if_missing(feed: DataFrame, target: DataFrame, spec: TableSpec, paren
     r = feed
     for c in spec.columns:
         r = r.withColumn(f"_v_{c.name}", parsed(c.name, c.dtype))
+    if persist is not None:
+        r = persist(r, f"{spec.name}_leido")
+    base = r
     others = [F.col(c).isNull() for c in cols if c != "id"]
     all_null = F.col("_v_id").isNull()
     for cond in others:
         all_null = all_null & cond
     r = r.withColumn("_empty", all_null)
-    r = exists_in(r, "_v_id", target, name="_stored")
+    r = exists_in(r, "_v_id", target, name="_stored", values=base)
     r = first_marks(r, F.col("_v_id"), feeds.FILE_ORDER, where=~F.col("_empty"), name="_first_id")
     counted = ~F.col("_empty") & ~F.col("_stored") & (F.col("_v_id").isNull() | F.col("_first_id"))
     fk_ok = {}
     for fk in spec.foreign_keys:
         flag = f"_ok_{fk.column}"
-        r = exists_in(r, f"_v_{fk.column}", parents[fk.parent], fk.parent_column, name=flag)
+        r = exists_in(r, f"_v_{fk.column}", parents[fk.parent], fk.parent_column, name=flag, values=base)
         fk_ok[fk.column] = flag
     r = r.withColumn("_counted", counted).withColumn("_reasons", row_reasons(spec, fk_ok))
     for u in spec.unique:
         clean = F.col("_counted") & (F.size("_reasons") == 0)
-        r = exists_in(r.withColumn("_uk", ci_key(u)), "_uk",
-                      target.select(ci_key(u).alias("_tk")), "_tk", name="_u_stored")
+        r = exists_in(r.withColumn("_uk", ci_key(u)), "_uk", target, name="_u_stored", key=ci_key(u),
+                      values=base.select(ci_key(u).alias("_uk")))
         r = first_marks(r, F.col("_uk"), feeds.FILE_ORDER, where=clean & ~F.col("_u_stored"), name="_u_first")
         dup = clean & F.col("_uk").isNotNull() & (F.col("_u_stored") | ~F.col("_u_first"))
         r = (r.withColumn("_reasons", F.when(dup, F.array_sort(F.array_append("_reasons", F.lit(f"{u}_repetido"))))

@@ -7,6 +7,7 @@ collide and a written table can be read back to cut long lineage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,22 @@ WORK_SETTING = "spark.checkpoint.dir"
 
 
 def work_folder(spark: SparkSession) -> str:
-    """The shared work folder named by the session; raises if the session names none."""
+    """The shared work folder named by the session.
+
+    On a cluster the session must name one.  A local session that names none
+    gets a fresh temporary folder, set as its checkpoint folder for the rest
+    of the session.
+    """
     base = spark.conf.get(WORK_SETTING, None)
     if not base:
-        raise RuntimeError(f"set {WORK_SETTING} to a folder shared by the cluster")
+        sc = spark.sparkContext
+        base = sc.getCheckpointDir()
+        if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {WORK_SETTING} to a folder shared by the cluster")
+            base = tempfile.mkdtemp(prefix="pista-work-")
+            sc.setCheckpointDir(base)
+            base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
