@@ -42,7 +42,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table as Parquet and return it read back, so later steps start from the files."""
+    """Write a table as Parquet and return it read back, so later steps start from the files.
+
+    Refuses to overwrite a folder the frame itself reads from, which would
+    delete its own input halfway through the write.
+    """
+    target = path.rstrip("/") + "/"
+    if any(f.split("://", 1)[-1].lstrip("/").startswith(target.split("://", 1)[-1].lstrip("/"))
+           for f in df.inputFiles()):
+        raise ValueError(f"{path} is an input of the frame being written there")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
