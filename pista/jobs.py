@@ -171,9 +171,7 @@ def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
 # Master loads
 
 def _persist(out: str):
-    def persist(df: DataFrame, label: str) -> DataFrame:
-        return sinks.write_table(df, f"{out}/evaluado/{label}")
-    return persist
+    return sinks.persister(out)
 
 
 def _summary(actions: DataFrame, table: str) -> DataFrame:

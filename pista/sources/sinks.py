@@ -42,19 +42,27 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table as Parquet and return it read back, so later steps start from the files.
-
-    Refuses to overwrite a folder the frame itself reads from, which would
-    delete its own input halfway through the write.
-    """
-    target = path.rstrip("/") + "/"
-    if any(f.split("://", 1)[-1].lstrip("/").startswith(target.split("://", 1)[-1].lstrip("/"))
-           for f in df.inputFiles()):
-        raise ValueError(f"{path} is an input of the frame being written there")
+    """Write a table as Parquet and return it read back, so later steps start from the files."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def persister(out: str):
+    """A ``persist(frame, label) -> frame`` that writes under ``out/evaluado/<label>``.
+
+    Each label may be written once per run: writing a second frame under a
+    used label would overwrite files that the first one's readers still use.
+    """
+    used: set[str] = set()
+
+    def persist(df: DataFrame, label: str) -> DataFrame:
+        if label in used:
+            raise ValueError(f"label {label!r} was already written in this run")
+        used.add(label)
+        return write_table(df, f"{out}/evaluado/{label}")
+    return persist
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table."""
     df.write.mode("append").parquet(path)
