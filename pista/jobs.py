@@ -33,37 +33,44 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # Views
 
 def flight_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets sold, seats left, exact percentage and occupancy band of every flight."""
     t = _t(spark, folder)
     return views.flight_occupancy(t.vuelo, t.aerolinea, t.ticket_aereo)
 
 
 def top_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fullest flights by occupancy percentage."""
     t = _t(spark, folder)
     return views.top_occupancy(t.vuelo, t.aerolinea, t.ticket_aereo)
 
 
 def ticket_itinerary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ticket with passenger, flight, airline and both airport codes."""
     t = _t(spark, folder)
     return views.ticket_itinerary(t.ticket_aereo, t.pasajero, t.vuelo, t.aerolinea, t.aeropuerto)
 
 
 def boarding_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per boarding with flight, passenger, seat, gate, terminal and airline."""
     t = _t(spark, folder)
     return views.boarding_detail(t.embarque, t.vuelo, t.ticket_aereo, t.pasajero, t.puerta, t.terminal,
                                  t.aerolinea)
 
 
 def baggage_by_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """Bags per flight: total and counts per status."""
     t = _t(spark, folder)
     return views.baggage_by_flight(t.vuelo, t.equipaje)
 
 
 def baggage_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten flights that carry bags, with their bag counts."""
     t = _t(spark, folder)
     return views.baggage_preview(t.vuelo, t.equipaje)
 
 
 def flight_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per flight with airline, aircraft, airports and optional gate and terminal."""
     t = _t(spark, folder)
     return views.flight_detail(t.vuelo, t.aerolinea, t.aeronave, t.aeropuerto, t.puerta, t.terminal)
 
@@ -71,40 +78,48 @@ def flight_detail(spark: SparkSession, folder: str) -> DataFrame:
 # Procedures
 
 def search_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """One airline's flights in an inclusive date range with origin and destination cities, by date and departure."""
     t = _t(spark, folder)
     return analytics.search_flights(t.vuelo, t.aeropuerto)
 
 
 def flight_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, bags, checked-in passengers and occupancy percentage of every flight."""
     t = _t(spark, folder)
     return analytics.flight_stats(t.vuelo, t.ticket_aereo, t.equipaje, t.pasajero)
 
 
 def classify_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand class and message of every flight from its occupancy rounded to two places."""
     t = _t(spark, folder)
     return analytics.classify_flights(t.vuelo, t.ticket_aereo)
 
 
 def frequent_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers holding at least three tickets, most first, with a loyalty tier."""
     t = _t(spark, folder)
     return analytics.frequent_passengers(t.pasajero, t.ticket_aereo)
 
 
 def route_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Profitability band per directed route over recent flights, capacity counted once per ticket."""
     t = _t(spark, folder)
     return analytics.route_profitability(t.vuelo, t.ticket_aereo)
 
 
 def route_load_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Load factor and profitability band per directed route over recent flights, capacity counted once per flight."""
     t = _t(spark, folder)
     return analytics.route_load_factor(t.vuelo, t.ticket_aereo)
 
 
 def duplicate_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flights that share a flight number and date."""
     return analytics.duplicate_flight_numbers(_t(spark, folder).vuelo)
 
 
 def orphan_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored tickets whose passenger or flight does not exist."""
     t = _t(spark, folder)
     return analytics.orphan_tickets(t.ticket_aereo, t.pasajero, t.vuelo)
 
@@ -112,26 +127,32 @@ def orphan_tickets(spark: SparkSession, folder: str) -> DataFrame:
 # Feeds
 
 def feed_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """All feed sheets as one long table of named text cells."""
     return feeds.feed_cells(_t(spark, folder).hoja_carga)
 
 
 def read_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket feed row as text under the ticket table's column names, in file order."""
     return feeds.read_ticket_feed(_t(spark, folder).hoja_carga)
 
 
 def feed_int_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id-like feed cell parsed leniently into a 64-bit integer."""
     return feed_jobs.feed_int_parse(_t(spark, folder).hoja_carga)
 
 
 def feed_bool_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every boolean feed cell parsed with the lenient yes/no tokens."""
     return feed_jobs.feed_bool_parse(_t(spark, folder).hoja_carga)
 
 
 def feed_unknown_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed header columns that no load accepts."""
     return feed_jobs.feed_unknown_columns(_t(spark, folder).hoja_carga)
 
 
 def dedup_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ticket feed row per PNR in file order."""
     return feed_jobs.dedup_ticket_feed(_t(spark, folder).hoja_carga)
 
 
@@ -144,16 +165,19 @@ def _ticket_merge(spark: SparkSession, folder: str) -> tickets.TicketMerge:
 
 
 def validate_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket feed rows the ticket load rejects, with raw values and every reason."""
     t = _t(spark, folder)
     return tickets.validate_ticket_feed(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
 
 
 def ticket_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The one action of the ticket merge for every ticket feed row."""
     t = _t(spark, folder)
     return tickets.ticket_feed_actions(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
 
 
 def ticket_id_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket id each merged ticket feed row updated or was given."""
     return _ticket_merge(spark, folder).id_map
 
 
@@ -287,6 +311,7 @@ validate_boarding_feed = _validate_dependent("embarque")
 
 
 def bag_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The one action of the bag load for every bag feed row."""
     out = sinks.new_run_folder(spark, "bag_feed_actions")
     return _dependent(spark, folder, "equipaje", out).actions
 
@@ -294,6 +319,7 @@ def bag_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
 # Gate scans
 
 def scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gate scan with its outcome and the running boarding counter after it."""
     t = _t(spark, folder)
     return boarding.scan_outcomes(t.escaneo, t.ticket_aereo, t.puerta)
 
@@ -351,6 +377,7 @@ def register_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registration_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows of bulk flight registration, one per accepted request."""
     out = sinks.new_run_folder(spark, "registration_audit")
     sinks.append_table(_registration(spark, folder, out).audit, f"{out}/tablas/log_cambios")
     return spark.read.parquet(f"{out}/tablas/log_cambios")
@@ -364,22 +391,27 @@ def _described(spark: SparkSession, folder: str, names=DESCRIBED) -> dict[str, D
 
 
 def dict_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and stored size of every table."""
     return dictionary.dict_tables(_described(spark, folder))
 
 
 def dict_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of every table with position, type, null count and longest text."""
     return dictionary.dict_columns(_described(spark, folder))
 
 
 def dict_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reference between stored tables with the count of rows that point nowhere."""
     return dictionary.dict_foreign_keys(_described(spark, folder, STORED))
 
 
 def dict_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared primary and unique key with the count of rows that break it."""
     return dictionary.dict_keys(_described(spark, folder, STORED))
 
 
 def dict_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of tables, columns, foreign keys and keys the dictionary describes."""
     return dictionary.dict_totals(spark, _described(spark, folder))
 
 
