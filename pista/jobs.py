@@ -15,7 +15,7 @@ from pista.plans import feeds as feed_jobs
 from pista.plans import boarding, dependents, dictionary, full_load, masters, registration, tickets
 from pista.plans import sql_surface as sql_surface_plan
 from pista.operators.keys import max_value
-from pista.sources import sinks
+from pista.sources import files, sinks
 from pista.sources.tables import empty_table, table_path
 from pista.streaming import boardings as stream
 from pista.specs import DESCRIBED, MASTER_ORDER, STORED, TABLES
@@ -446,6 +446,17 @@ def load_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return full_load.load_all_feeds(t.hoja_carga, _stored(spark, folder), out).summary
 
 
+def load_feed_files(spark: SparkSession, folder: str, feed_paths: str | list[str]) -> DataFrame:
+    """The whole load from raw headed CSV feed files instead of the stored cell table.
+
+    The files are read into cell rows and written once, so the three phases
+    start from files; returns the summary of actions per table.
+    """
+    out = sinks.new_run_folder(spark, "load_feed_files")
+    cells = sinks.write_table(files.csv_feed_cells(spark, feed_paths), f"{out}/celdas")
+    return full_load.load_all_feeds(cells, _stored(spark, folder), f"{out}/carga").summary
+
+
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per table and action of the whole load (inserted, updated, ignored, rejected, repeat)."""
     return load_all_feeds(spark, folder)
