@@ -174,24 +174,49 @@ def load_master(hoja_carga: DataFrame, table: str, target: DataFrame, parents: d
     return insert_if_missing(feed, target, spec, parents, load_time, bucket_size, persist)
 
 
+class LoadAborted(Exception):
+    """Raised by an all-or-nothing master load when a table has rejected rows."""
+
+    def __init__(self, table: str, rejects: int):
+        super().__init__(f"{rejects} rejected rows in {table}; nothing was written")
+        self.table = table
+        self.rejects = rejects
+
+
+ON_ERROR = ("reject", "abort")
+
+
 def load_masters(hoja_carga: DataFrame, stored: dict[str, DataFrame], write=None, persist=None,
-                 load_time: dt.datetime = LOAD_TIME, bucket_size: int = DEFAULT_BUCKET) -> dict[str, LoadResult]:
+                 load_time: dt.datetime = LOAD_TIME, bucket_size: int = DEFAULT_BUCKET,
+                 on_error: str = "reject") -> dict[str, LoadResult]:
     """Phase one: every master table in parent-first order.
 
     ``stored`` maps table names to their stored frames.  ``write`` (name, result)
     persists a merged table and returns the frame children should read; it lets
     each parent be written once and read back before its children are checked.
+
+    With ``on_error="reject"`` bad rows are left out and reported.  With
+    ``"abort"`` the phase is all or nothing: every table is evaluated against
+    its unwritten merged parents, and ``LoadAborted`` is raised before any
+    ``write`` when one of them has a rejected row.
     """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
     merged: dict[str, DataFrame] = {}
     results: dict[str, LoadResult] = {}
     for name in MASTER_ORDER:
         spec = TABLES[name]
         parents = {fk.parent: merged.get(fk.parent, stored[fk.parent]) for fk in spec.foreign_keys}
         res = load_master(hoja_carga, name, stored[name], parents, load_time, bucket_size, persist)
-        if write is not None:
+        if on_error == "abort":
+            if not res.rejects.isEmpty():
+                raise LoadAborted(name, res.rejects.count())
+        elif write is not None:
             res = LoadResult(write(name, res), res.actions, res.rejects)
         merged[name] = res.table
         results[name] = res
+    if on_error == "abort" and write is not None:
+        results = {name: LoadResult(write(name, res), res.actions, res.rejects) for name, res in results.items()}
     return results
 
 

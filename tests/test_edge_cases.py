@@ -180,3 +180,30 @@ def test_registration_first_valid_request_wins(spark):
     flight = reg.flights.collect()[0]
     assert flight.capacidad_pasajeros == 180 and flight.puerta_id is None
     assert reg.audit.collect()[0].detalles == "Vuelo creado: ZZ0100"
+
+
+def test_all_or_nothing_master_load(spark):
+    import pytest
+
+    from pista.specs import MASTER_ORDER
+
+    stored = {name: empty_table(spark, name) for name in MASTER_ORDER}
+    written = []
+
+    def write(name, res):
+        written.append(name)
+        return res.table
+
+    good = _feed(spark, "aerolinea", ["id", "nombre", "codigo_iata"], [["1", "Una", "AA"], ["2", "Dos", "BB"]])
+    res = masters.load_masters(good, stored, write=write, on_error="abort")
+    assert written == list(MASTER_ORDER)
+    assert sorted(r.id for r in res["aerolinea"].table.collect()) == [1, 2]
+
+    written.clear()
+    bad = _feed(spark, "aerolinea", ["id", "nombre", "codigo_iata"], [["1", "Una", "AA"], ["2", None, "BB"]])
+    with pytest.raises(masters.LoadAborted) as err:
+        masters.load_masters(bad, stored, write=write, on_error="abort")
+    assert err.value.table == "aerolinea" and err.value.rejects == 1
+    assert written == []
+    res = masters.load_masters(bad, stored, write=write)
+    assert sorted(r.id for r in res["aerolinea"].table.collect()) == [1]
