@@ -447,13 +447,13 @@ def load_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_feed_files(spark: SparkSession, folder: str, feed_paths: str | list[str]) -> DataFrame:
-    """The whole load from raw headed CSV feed files instead of the stored cell table.
+    """The whole load from raw feed files (headed CSV and workbooks) instead of the stored cell table.
 
     The files are read into cell rows and written once, so the three phases
     start from files; returns the summary of actions per table.
     """
     out = sinks.new_run_folder(spark, "load_feed_files")
-    cells = sinks.write_table(files.csv_feed_cells(spark, feed_paths), f"{out}/celdas")
+    cells = sinks.write_table(files.feed_cells_from_files(spark, feed_paths), f"{out}/celdas")
     return full_load.load_all_feeds(cells, _stored(spark, folder), f"{out}/carga").summary
 
 
