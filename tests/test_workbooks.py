@@ -128,10 +128,24 @@ def test_csv_and_workbooks_together(spark):
     write_workbook(os.path.join(folder, "terminal_20240101_000000.xlsx"), {"terminal": [["id", "nombre"], ["1", "A"]]})
     with open(os.path.join(folder, "terminal_20240102_000000.csv"), "w", encoding="utf-8") as fh:
         fh.write("id,nombre\n2,B\n")
-    got = _cells(feed_cells_from_files(spark, folder))
+    got = _cells(feed_cells_from_files(spark, folder, prefer_csv=False))
     assert got == [
         ("terminal_20240101_000000.xlsx", "terminal", 0, ("id", "nombre")),
         ("terminal_20240101_000000.xlsx", "terminal", 1, ("1", "A")),
         ("terminal_20240102_000000.csv", "terminal", 0, ("id", "nombre")),
         ("terminal_20240102_000000.csv", "terminal", 1, ("2", "B")),
     ]
+
+
+def test_csv_first_then_the_sheet(spark):
+    folder = tempfile.mkdtemp(prefix="books-", dir="/tmp")
+    write_workbook(os.path.join(folder, "carga.xlsx"), {"terminal": [["id", "nombre"], ["1", "A"]],
+                                                        "puerta": [["id", "terminal_id"], ["5", "1"]]})
+    with open(os.path.join(folder, "terminal_20240102_000000.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,nombre\n")
+    got = _cells(feed_cells_from_files(spark, folder))
+    assert got == [
+        ("carga.xlsx", "puerta", 0, ("id", "terminal_id")),
+        ("carga.xlsx", "puerta", 1, ("5", "1")),
+        ("terminal_20240102_000000.csv", "terminal", 0, ("id", "nombre")),
+    ]
