@@ -52,7 +52,8 @@ def exists_in(df: DataFrame, col: str, keys: DataFrame, key_col: str = "id", nam
 
     ``key`` overrides the parent's key expression (for example a collated code);
     ``values`` is a cheaper frame holding the same ``col`` values (such as the
-    written, parsed feed), so the size check does not recompute ``df``.
+    written, parsed feed): its row count, an upper bound of the distinct
+    values, is the size check, so ``df`` is not recomputed.
     When the frame has at most ``limit`` distinct values, they are broadcast to
     a semi-join that only scans the parent, and the matches (no more than the
     wanted values) are broadcast back; otherwise both joins shuffle.
@@ -60,7 +61,8 @@ def exists_in(df: DataFrame, col: str, keys: DataFrame, key_col: str = "id", nam
     name = name or f"_has_{col}"
     key = F.col(key_col) if key is None else key
     wanted = (df if values is None else values).select(F.col(col).alias("_kv")).filter(F.col("_kv").isNotNull()).distinct()
-    small = small_enough(wanted, limit)
+    # A written frame's row count bounds its distinct values and needs no shuffle.
+    small = small_enough(values, limit) if values is not None else small_enough(wanted, limit)
     side = F.broadcast(wanted) if small else wanted
     found = keys.select(key.alias("_kv")).join(side, "_kv", "left_semi").distinct().withColumn(name, F.lit(True))
     if small:
