@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pista.llm.text import word_hashes
-
+BLANKS = " \t\n\x0b\f\r"
 SHINGLE = 5
 #: One shingle hash in this many is kept.
 SCALE = 8
@@ -21,7 +20,7 @@ SCALE = 8
 def sketch(words: Column) -> Column:
     """Sorted kept hashes of a text's shingles.
 
-    ``words`` is a stored column of ``word_hashes``.  A text of fewer than five
+    ``words`` is a column of ``text_words``, best named in a select of its own.  A text of fewer than five
     words is one shingle.  A text whose hashes all lie above the threshold
     keeps its smallest, so only a text without words has an empty sketch.
     """
@@ -34,12 +33,14 @@ def sketch(words: Column) -> Column:
     pair = F.transform(F.array(shingles), lambda all_hashes: F.struct(
         F.filter(all_hashes, lambda h: h < below).alias("kept"), F.array_min(all_hashes).alias("least")))[0]
     return F.transform(F.array(pair), lambda p: F.when(
-        (F.size(p["kept"]) == 0) & p["least"].isNotNull(), F.array(p["least"])).otherwise(F.array_sort(F.array_distinct(p["kept"]))))[0]
+        (F.size(p["kept"]) == 0) & p["least"].isNotNull(), F.array(p["least"])).otherwise(F.sort_array(F.array_distinct(p["kept"]))))[0]
 
 
 def text_words(text: Column) -> Column:
-    """The column that ``sketch`` reads."""
-    return word_hashes(text)
+    """64-bit hashes of the lower-cased words in order; empty for null and blank texts."""
+    inner = F.btrim(F.lower(text), F.lit(BLANKS))
+    words = F.transform(F.split(inner, f"[{BLANKS}]+"), lambda w: F.xxhash64(w))
+    return F.when(F.btrim(text, F.lit(BLANKS)) != "", words).otherwise(F.array().cast("array<bigint>"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pista.llm.components import connected
-from pista.llm.text import run_folder, stored, word_hashes
+from pista.llm.text import run_folder, stored
 
 SHINGLE = 5
 #: Two documents link when 100 times their overlap is at least this many times their union.
 PERCENT = 75
-#: Words whose n-grams are sent off together.
-SLAB = 400_000
+#: Bytes of text whose n-grams are sent off together.
+SLAB = 3_000_000
 #: N-grams of the documents that one task compares.
 BLOCK = 1_500_000
 
@@ -35,11 +35,40 @@ WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, SHINGLE, np.uint64) | np
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: A value for each byte, the same for a letter A-Z and its small form; 0 for ASCII white space.
+LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+LETTERS[65:91] = LETTERS[97:123]
+LETTERS[[9, 10, 11, 12, 13, 32]] = 0
+BASE = 0x5851F42D4C957F2D
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """1, base, base squared, ... modulo 2 to the 64."""
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
+
+
 def _mixed(x: np.ndarray, shift: int) -> np.ndarray:
     x = (x ^ (x >> np.uint64(shift))) * MIX
     return x ^ (x >> np.uint64(32))
 
 
+def word_hashes(data: np.ndarray, ends: np.ndarray, rise: np.ndarray, fall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of several texts, and where each text's words end.
+
+    ``data`` holds the texts' bytes end to end, ``ends`` the texts' bounds from
+    0 on.  A word is a polynomial in its letters; ``rise`` and ``fall`` are the
+    powers of its base and of the base's inverse.
+    """
+    values = LETTERS[data]
+    inside = np.concatenate([[False], values != 0, [False]])
+    bounds = np.zeros(len(inside), bool)
+    bounds[ends] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | bounds[:-1]))
+    stops = np.flatnonzero(inside[:-1] & (~inside[1:] | bounds[:-1]))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(values * rise[:len(values)], dtype=np.uint64)])
+    return _mixed((total[stops] - total[starts]) * fall[starts], 31), np.searchsorted(starts, ends)
+
+
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Distinct hashes of the 5-word runs of a text; of the whole text if it has fewer words."""
     n = len(words)
@@ -55,14 +84,18 @@ def _send(batches, parts: int):
     """Rows ``part, batch, ids, sizes, keys, counts, ngrams``: a slab's documents, and its n-grams by column block."""
     made = 0
     shift = np.uint64(64 - (parts.bit_length() - 1))
+    rise, fall = (_powers(b, 2 * SLAB) for b in (BASE, pow(BASE, -1, 1 << 64)))
     for rows in batches:
-        ids, words = rows.column(0), rows.column(1)
-        ends = words.offsets.to_numpy()
-        flat = words.values.to_numpy(zero_copy_only=False).view(np.uint64)
+        ids, texts = rows.column(0), rows.column(1).cast(pa.large_binary())
+        limits = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(ids):
-            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + SLAB, "right")) - 1)
-            sets = [shingle_set(flat[ends[i]:ends[i + 1]]) for i in range(at, min(stop, len(ids)))]
+            stop = max(at + 1, int(np.searchsorted(limits, limits[at] + SLAB, "right")) - 1)
+            if limits[stop] - limits[at] > len(rise):
+                rise, fall = (_powers(b, int(limits[stop] - limits[at])) for b in (BASE, pow(BASE, -1, 1 << 64)))
+            flat, ends = word_hashes(data[limits[at]:limits[stop]], limits[at:stop + 1] - limits[at], rise, fall)
+            sets = [shingle_set(flat[a:b]) for a, b in zip(ends, ends[1:])]
             batch = (TaskContext.get().partitionId() << 24) + made
             made += 1
             sizes = np.array(list(map(len, sets)), np.int64)
@@ -214,7 +247,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram-join")
     parts = 1 << max(9, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
-    sent = docs.select(F.col("doc_id").cast("bigint"), word_hashes(F.col("text"))).mapInArrow(lambda b: _send(b, parts), SENT)
+    sent = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(lambda b: _send(b, parts), SENT)
     shared = sent.groupBy("part").applyInArrow(_keep_shared, SENT)
     rows = stored(shared.groupBy("batch").applyInArrow(_gather, ROWS_DDL), f"{folder}/rows")
 

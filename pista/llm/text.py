@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 from pista.sources.sinks import work_folder
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
-BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 #: Documents whose checksum of the id leaves 0 when divided by this are kept out of all learning.
 FOLDS = 5
 
@@ -30,12 +27,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def word_hashes(text: Column) -> Column:
-    """64-bit hashes of the words in order, A-Z lower-cased; empty for null."""
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), BLANKS)
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
-
-
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work folder; each run of an operator writes to its own."""
     return f"{work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
