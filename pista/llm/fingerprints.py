@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 SHINGLE = 5
 #: One shingle hash in this many is kept.
-SCALE = 8
+SCALE = 4
 
 
 def sketch(words: Column) -> Column:

@@ -290,5 +290,6 @@ def _links(members: DataFrame, folder: str) -> DataFrame:
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest ``doc_id``; all columns stay."""
-    extra = (similar_documents(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")))
+    extra = stored(similar_documents(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")),
+                   f"{run_folder(docs.sparkSession, 'ngram-join')}/dropped")
     return docs.join(extra, docs["doc_id"] == F.col("_dropped"), "left_anti")
