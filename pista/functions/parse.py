@@ -17,10 +17,10 @@ BOOL_TRUE_TOKENS = ("1", "true", "t", "yes", "y", "si", "sí")
 BOOL_FALSE_TOKENS = ("0", "false", "f", "no", "n")
 
 # A decimal number in the plain or scientific notation: 7, 3.9, -3.9, 1e3, 12.0, .5
-_DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _LEAD_RE = r"^([+-]?[0-9]*)"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def lenient_int(c) -> Column:
@@ -28,14 +28,27 @@ def lenient_int(c) -> Column:
 
     Anything else (empty, nan, inf, hex, '1_000', '1d', out of 64-bit range) is null.
     Without an exponent the integer digits are taken as they are, so truncation is
-    exact however long the fraction; with one, the value goes through an exact decimal.
+    exact however long the fraction; with one, the point moves by as many digits.
     """
     s = strip_ws(_col(c))
     lead = F.regexp_extract(s, _LEAD_RE, 1)
     whole = F.when(lead.isin("", "+", "-"), F.lit("0")).otherwise(lead)
     return (F.when(~s.rlike(_DEC_RE), F.lit(None).cast("bigint"))
             .when(~F.contains(F.lower(s), F.lit("e")), whole.try_cast("bigint"))
-            .otherwise(s.try_cast("decimal(38,10)").try_cast("bigint")))
+            .otherwise(_shifted(s)))
+
+
+def _shifted(s: Column) -> Column:
+    """Integer digits of a number in exponent notation, its sign kept; null out of range."""
+    whole, fraction = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1), F.regexp_extract(s, r"\.([0-9]*)", 1)
+    written = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)\z", 1)
+    exponent = F.coalesce(written.try_cast("int"), F.when(written.startswith("-"), -100_000).otherwise(100_000))
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.greatest(F.least(exponent, F.lit(100_000)), F.lit(-100_000))
+    # Beyond the digits and 20 places more, only zero is still in range.
+    room = F.least(point, F.length(digits) + 20)
+    kept = F.when(digits.rlike(r"^0*\z") | (point <= 0), F.lit("0")).otherwise(F.rpad(F.substring(digits, F.lit(1), room), room, F.lit("0")))
+    return F.concat(F.when(s.startswith("-"), "-").otherwise(""), kept).try_cast("bigint")
 
 
 def lenient_bool(c) -> Column:

@@ -113,6 +113,12 @@ def route_load_factor(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.route_load_factor(t.vuelo, t.ticket_aereo)
 
 
+def route_profitability_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Load factor of every directed route over recent flights, split by operating airline."""
+    t = _t(spark, folder)
+    return analytics.route_profitability_by_airline(t.vuelo, t.ticket_aereo)
+
+
 def duplicate_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Stored flights that share a flight number and date."""
     return analytics.duplicate_flight_numbers(_t(spark, folder).vuelo)
@@ -167,7 +173,10 @@ def _ticket_merge(spark: SparkSession, folder: str) -> tickets.TicketMerge:
 def validate_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket feed rows the ticket load rejects, with raw values and every reason."""
     t = _t(spark, folder)
-    return tickets.validate_ticket_feed(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo)
+    out = sinks.new_run_folder(spark, "validate_tickets")
+    rejects = sinks.write_table(tickets.validate_ticket_feed(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo), f"{out}/rechazados")
+    sinks.write_rejects(rejects, f"{out}/rechazos/ticket_aereo")
+    return rejects
 
 
 def ticket_feed_actions(spark: SparkSession, folder: str) -> DataFrame:

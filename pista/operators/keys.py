@@ -4,11 +4,8 @@ First-row-per-key uses an aggregation, so partial aggregation collapses a hot
 key on the map side; the winners are then matched back on the row's own
 identity (file and row number), which is unique and spreads evenly.
 
-Existence checks look a feed's keys up in a parent table.  Feeds are far
-smaller than the tables they load into, so the distinct feed keys are
-counted first: under ``BROADCAST_ROWS`` they are broadcast and the parent is
-scanned once with a broadcast semi-join, never shuffled; above it both sides
-are shuffled and joined by sort-merge.
+Existence checks look a feed's keys up in a parent table.  The planner and
+adaptive execution choose how the two sides meet from their measured sizes.
 """
 
 from __future__ import annotations
@@ -16,20 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct keys sent to every executor in a broadcast.
-BROADCAST_ROWS = 2_000_000
-
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """Whether the frame has at most ``limit`` rows (a distributed count)."""
-    return df.count() <= limit
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """The frame marked for broadcast when its row count is within ``limit``, else unchanged."""
-    return F.broadcast(df) if small_enough(df, limit) else df
-
-
 def first_marks(df: DataFrame, key: Column, order_cols, where: Column | None = None,
                 name: str = "_first") -> DataFrame:
     """Add boolean ``name``: true for the first row in order among rows with the same non-null key.
@@ -47,26 +30,17 @@ def first_marks(df: DataFrame, key: Column, order_cols, where: Column | None = N
 
 
 def exists_in(df: DataFrame, col: str, keys: DataFrame, key_col: str = "id", name: str | None = None,
-              key: Column | None = None, limit: int = BROADCAST_ROWS, values: DataFrame | None = None) -> DataFrame:
+              key: Column | None = None, values: DataFrame | None = None) -> DataFrame:
     """Add boolean ``name`` (default ``_has_<col>``): whether the value occurs among the parent keys.
 
     ``key`` overrides the parent's key expression (for example a collated code);
     ``values`` is a cheaper frame holding the same ``col`` values (such as the
-    written, parsed feed): its row count, an upper bound of the distinct
-    values, is the size check, so ``df`` is not recomputed.
-    When the frame has at most ``limit`` distinct values, they are broadcast to
-    a semi-join that only scans the parent, and the matches (no more than the
-    wanted values) are broadcast back; otherwise both joins shuffle.
+    written, parsed feed), so that ``df`` is not computed twice.
     """
     name = name or f"_has_{col}"
     key = F.col(key_col) if key is None else key
     wanted = (df if values is None else values).select(F.col(col).alias("_kv")).filter(F.col("_kv").isNotNull()).distinct()
-    # A written frame's row count bounds its distinct values and needs no shuffle.
-    small = small_enough(values, limit) if values is not None else small_enough(wanted, limit)
-    side = F.broadcast(wanted) if small else wanted
-    found = keys.select(key.alias("_kv")).join(side, "_kv", "left_semi").distinct().withColumn(name, F.lit(True))
-    if small:
-        found = F.broadcast(found)
+    found = keys.select(key.alias("_kv")).join(wanted, "_kv", "left_semi").distinct().withColumn(name, F.lit(True))
     return (df.join(found, F.col(col) == F.col("_kv"), "left").drop("_kv")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 

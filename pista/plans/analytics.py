@@ -89,22 +89,25 @@ def frequent_passengers(pasajero: DataFrame, ticket_aereo: DataFrame, minimo: in
             .orderBy(F.col("total_vuelos").desc()))
 
 
+ROUTE = ("aeropuerto_origen_id", "aeropuerto_destino_id")
+
+
 def _route_flights(vuelo: DataFrame, ticket_aereo: DataFrame, as_of: dt.date, dias: int) -> DataFrame:
     since = F.date_sub(F.lit(as_of), dias)
     recent = vuelo.filter(F.col("fecha") >= since).select(
-        "id", "aeropuerto_origen_id", "aeropuerto_destino_id", "capacidad_pasajeros")
+        "id", "aeropuerto_origen_id", "aeropuerto_destino_id", "aerolinea_id", "capacidad_pasajeros")
     counts = tickets_per_flight(ticket_aereo).withColumnRenamed("vuelo_id", "_vid")
     return (recent.join(counts, F.col("id") == F.col("_vid"), "left")
             .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")))
 
 
-def _route_result(f: DataFrame, capacity) -> DataFrame:
-    g = f.groupBy("aeropuerto_origen_id", "aeropuerto_destino_id").agg(
+def _route_result(f: DataFrame, capacity, by=ROUTE) -> DataFrame:
+    g = f.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_vuelos"), F.sum("n").alias("total_pasajeros"),
         F.sum(capacity).alias("_cap"))
     h = F.coalesce(percent_hundredths("total_pasajeros", "_cap"), F.lit(0))
     return g.select(
-        "aeropuerto_origen_id", "aeropuerto_destino_id", F.col("total_vuelos").cast("bigint").alias("total_vuelos"),
+        *by, F.col("total_vuelos").cast("bigint").alias("total_vuelos"),
         percent_round("total_pasajeros", "_cap", zero_when_undefined=True).alias("promedio_ocupacion"),
         F.col("total_pasajeros").cast("bigint").alias("total_pasajeros"),
         band([(b, h >= lo) for b, lo in ROUTE_BANDS], "NO_RENTABLE").alias("rentabilidad"))
@@ -124,6 +127,13 @@ def route_load_factor(vuelo: DataFrame, ticket_aereo: DataFrame, as_of: dt.date
     return _route_result(f, F.col("capacidad_pasajeros").cast("bigint"))
 
 
+def route_profitability_by_airline(vuelo: DataFrame, ticket_aereo: DataFrame, as_of: dt.date = dt.date(2024, 12, 31),
+                                   dias: int = 30) -> DataFrame:
+    """The load factor of each directed route, split by the airline that operates it."""
+    f = _route_flights(vuelo, ticket_aereo, as_of, dias)
+    return _route_result(f, F.col("capacidad_pasajeros").cast("bigint"), (*ROUTE, "aerolinea_id"))
+
+
 def duplicate_flight_numbers(vuelo: DataFrame) -> DataFrame:
     """Groups of stored flights sharing a date and a flight number (ignoring case, accents, trailing spaces).
 
@@ -153,15 +163,6 @@ def orphan_tickets(ticket_aereo: DataFrame, pasajero: DataFrame, vuelo: DataFram
 
 # Reference SQL of the procedures.
 
-SEARCH_FLIGHTS_SQL = """
-SELECT v.id, v.numero_vuelo, v.fecha, v.hora_salida_programada, ao.ciudad AS origen, ad.ciudad AS destino,
-       v.resultado, v.capacidad_pasajeros
-FROM vuelo v JOIN aeropuerto ao ON v.aeropuerto_origen_id = ao.id
-JOIN aeropuerto ad ON v.aeropuerto_destino_id = ad.id
-WHERE v.aerolinea_id = 1 AND v.fecha BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
-ORDER BY v.fecha, v.hora_salida_programada
-"""
-
 FLIGHT_STATS_SQL = f"""
 WITH t AS (SELECT t.vuelo_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE p.check_in) AS c
            FROM ticket_aereo t LEFT JOIN pasajero p ON t.pasajero_id = p.id GROUP BY t.vuelo_id),
@@ -197,17 +198,17 @@ ORDER BY total_vuelos DESC
 """
 
 
-def _route_sql(capacity: str) -> str:
+def _route_sql(capacity: str, more: str = "") -> str:
     return f"""
 WITH n AS (SELECT vuelo_id, COUNT(*) AS n FROM ticket_aereo GROUP BY vuelo_id),
-     f AS (SELECT v.aeropuerto_origen_id, v.aeropuerto_destino_id, v.capacidad_pasajeros AS cap,
+     f AS (SELECT v.aeropuerto_origen_id, v.aeropuerto_destino_id, v.aerolinea_id, v.capacidad_pasajeros AS cap,
                   COALESCE(n.n, 0) AS n
            FROM vuelo v LEFT JOIN n ON n.vuelo_id = v.id WHERE v.fecha >= DATE '2024-12-01'),
-     g AS (SELECT aeropuerto_origen_id, aeropuerto_destino_id, COUNT(*) AS total_vuelos,
+     g AS (SELECT aeropuerto_origen_id, aeropuerto_destino_id{more}, COUNT(*) AS total_vuelos,
                   SUM(n) AS total_pasajeros, SUM({capacity}) AS c
-           FROM f GROUP BY aeropuerto_origen_id, aeropuerto_destino_id),
+           FROM f GROUP BY aeropuerto_origen_id, aeropuerto_destino_id{more}),
      p AS (SELECT *, {pct_sql('total_pasajeros', 'c', True)} AS pct FROM g)
-SELECT aeropuerto_origen_id, aeropuerto_destino_id, CAST(total_vuelos AS BIGINT) AS total_vuelos,
+SELECT aeropuerto_origen_id, aeropuerto_destino_id{more}, CAST(total_vuelos AS BIGINT) AS total_vuelos,
        pct AS promedio_ocupacion, CAST(total_pasajeros AS BIGINT) AS total_pasajeros,
        CASE WHEN pct >= 80 THEN 'ALTA' WHEN pct >= 60 THEN 'MEDIA' WHEN pct >= 40 THEN 'BAJA'
             ELSE 'NO_RENTABLE' END AS rentabilidad
@@ -217,6 +218,7 @@ FROM p
 
 ROUTE_PROFITABILITY_SQL = _route_sql("cap * GREATEST(n, 1)")
 ROUTE_LOAD_FACTOR_SQL = _route_sql("cap")
+ROUTE_PROFITABILITY_BY_AIRLINE_SQL = _route_sql("cap", ", aerolinea_id")
 
 DUPLICATE_FLIGHT_NUMBERS_SQL = f"""
 SELECT arg_min(numero_vuelo, id) AS numero_vuelo, fecha, CAST(COUNT(*) AS BIGINT) AS vuelos,

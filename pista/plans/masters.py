@@ -74,7 +74,9 @@ def row_reasons(spec: TableSpec, fk_ok: dict[str, str]) -> Column:
                 missing.append(v.isNull())
                 unknown_key.append(v.isNotNull() & ~ok)
             else:
-                unknown_key.append(text.isNotNull() & ~ok)
+                unknown_key.append(v.isNotNull() & ~ok)
+            continue
+        if not c.checked:
             continue
         if c.required:
             missing.append(v.isNull())
@@ -256,7 +258,9 @@ def insert_if_missing_sql(table: str, parents: dict[str, str], target: str | Non
                 missing.append(f"{v} IS NULL")
                 unknown.append(f"({v} IS NOT NULL AND NOT {ok})")
             else:
-                unknown.append(f"({c.name} IS NOT NULL AND NOT {ok})")
+                unknown.append(f"({v} IS NOT NULL AND NOT {ok})")
+            continue
+        if not c.checked:
             continue
         if c.required:
             missing.append(f"{v} IS NULL")

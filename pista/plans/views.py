@@ -167,25 +167,6 @@ SELECT * FROM ({FLIGHT_OCCUPANCY_SQL}) o
 ORDER BY porcentaje_ocupacion DESC NULLS LAST, vuelo_id LIMIT 10
 """
 
-TICKET_ITINERARY_SQL = """
-SELECT t.id AS ticket_id, t.pnr, t.asiento, t.estado_ticket, t.fecha_emision,
-       p.nombre || ' ' || p.apellido AS nombre_pasajero, p.documento, p.email, p.telefono, p.check_in,
-       v.numero_vuelo, v.fecha AS fecha_vuelo, v.hora_salida_programada, a.nombre AS aerolinea,
-       ao.codigo_iata AS origen, ad.codigo_iata AS destino
-FROM ticket_aereo t JOIN pasajero p ON t.pasajero_id = p.id JOIN vuelo v ON t.vuelo_id = v.id
-JOIN aerolinea a ON v.aerolinea_id = a.id JOIN aeropuerto ao ON v.aeropuerto_origen_id = ao.id
-JOIN aeropuerto ad ON v.aeropuerto_destino_id = ad.id
-"""
-
-BOARDING_DETAIL_SQL = """
-SELECT e.id AS embarque_id, e.hora_embarque, e.estado AS estado_embarque, v.numero_vuelo,
-       v.fecha AS fecha_vuelo, p.nombre || ' ' || p.apellido AS pasajero, p.documento, t.asiento,
-       g.identificador AS puerta, tm.nombre AS terminal, a.nombre AS aerolinea
-FROM embarque e JOIN vuelo v ON e.vuelo_id = v.id JOIN ticket_aereo t ON e.ticket_aereo_id = t.id
-JOIN pasajero p ON t.pasajero_id = p.id JOIN puerta g ON e.puerta_id = g.id
-JOIN terminal tm ON g.terminal_id = tm.id JOIN aerolinea a ON v.aerolinea_id = a.id
-"""
-
 _BAG_COUNTS_SQL = f"""
 SELECT vuelo_id, COUNT(*) AS total_equipaje,
        COUNT(*) FILTER (WHERE {key_sql('estado')} = 'registrado') AS equipaje_registrado,

@@ -79,13 +79,15 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_rejects(rejects: DataFrame, path: str) -> bool:
-    """Write a headed reject file only when there are rejects; returns whether it wrote one.
+    """Write headed reject files only when there are rejects; returns whether it wrote any.
 
+    Texts keep their white space, quotes and line breaks.
     Reason lists are joined with ';' so each reject stays one CSV line.
     """
     if rejects.isEmpty():
         return False
-    _csv_ready(rejects).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (_csv_ready(rejects).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return True
 
 

@@ -21,6 +21,7 @@ class Column:
     max_len: int | None = None
     required: bool = False
     default: object | None = None
+    checked: bool = True  # False: a value that doesn't fit never rejects its row
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class TableSpec:
         return ", ".join(f"{c.name} {c.dtype}" for c in self.columns)
 
 
-def _c(name, dtype, max_len=None, required=False, default=None):
-    return Column(name, dtype, max_len, required, default)
+def _c(name, dtype, max_len=None, required=False, default=None, checked=True):
+    return Column(name, dtype, max_len, required, default, checked)
 
 
 TABLES: dict[str, TableSpec] = {}
@@ -120,9 +121,9 @@ _register(TableSpec("vuelo", (
     _c("aeropuerto_origen_id", "bigint", required=True),
     _c("aeropuerto_destino_id", "bigint", required=True),
     _c("capacidad_pasajeros", "int", required=True),
-    _c("tiempo_embarque", "timestamp_ntz"),
-    _c("resultado", "string", 20),
-    _c("observacion", "string", 255),
+    _c("tiempo_embarque", "timestamp_ntz", checked=False),
+    _c("resultado", "string", 20, checked=False),
+    _c("observacion", "string", 255, checked=False),
     _c("creado_en", "timestamp_ntz", default=NOW_DEFAULT),
 ), foreign_keys=(
     ForeignKey("aerolinea_id", "aerolinea"),

@@ -13,14 +13,12 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path[:0] = [ROOT, os.path.dirname(os.path.abspath(__file__))]
+# The tasks' Python finds the library there too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-TABLE_NAMES = ("aerolinea", "aeropuerto", "terminal", "puerta", "aeronave", "vuelo", "pasajero",
-               "ticket_aereo", "equipaje", "embarque", "escaneo", "hoja_carga")
-
-
-def data_dir(sf: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from airline_tables import TABLE_NAMES, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -47,14 +45,3 @@ def duck(small_dir):
     for t in TABLE_NAMES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
     return con
-
-
-def normalized(rows):
-    """Rows as sorted tuples, lists turned into tuples, for multiset comparison."""
-    return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows), key=repr)
-
-
-def same_rows(df, con, sql) -> tuple[list, list]:
-    got = normalized([tuple(r) for r in df.collect()])
-    exp = normalized(con.execute(sql).fetchall())
-    return got, exp

@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pytest
 
-from conftest import data_dir
+from airline_tables import data_dir
 from pista.sources.files import csv_feed_cells
 
 
@@ -61,7 +61,7 @@ def test_odd_files(spark):
         ("pasajero_20240101_000000.csv", "pasajero", 2, ("2", "línea\nnueva", None, "NA")),
         ("pasajero_20240101_000000.csv", "pasajero", 3, (None, None, None, None)),
         ("pasajero_20240101_000000.csv", "pasajero", 4, ("3", "corta", None, None)),
-        ("pasajero_20240101_000000.csv", "pasajero", 5, ("4", "a", "b", "c")),
+        ("pasajero_20240101_000000.csv", "pasajero", 5, ("4", "a", "b", "c", "sobra")),
         ("terminal.csv", "terminal", 0, ("id", "nombre")),
     ]
 

@@ -42,9 +42,8 @@ def test_first_marks_with_a_hot_key(spark):
     assert len(marked) == 1 + len([i for i in range(1, 300) if i % 10 == 0])
 
 
-def test_exists_in_both_strategies(spark):
+def test_exists_in(spark):
     df = spark.createDataFrame([(1,), (2,), (None,), (5,)], "v bigint")
     parent = spark.createDataFrame([(1,), (1,), (5,), (9,)], "id bigint")
-    for limit in (0, 100):
-        got = {r.v: r._has_v for r in exists_in(df, "v", parent, limit=limit).collect()}
-        assert got == {1: True, 2: False, None: False, 5: True}
+    got = {r.v: r._has_v for r in exists_in(df, "v", parent).collect()}
+    assert got == {1: True, 2: False, None: False, 5: True}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import data_dir, normalized
+from airline_tables import data_dir, normalized
 from pista import jobs
 from pista.plans import masters
 from pista.sources.tables import Tables

@@ -2,23 +2,21 @@
 
 import pytest
 
-from conftest import same_rows
+from airline_tables import same_rows
 from pista import jobs
 from pista.plans import analytics, boarding, dictionary, feeds, masters, registration, tickets, views
 
 CASES = {
     "top_occupancy": views.TOP_OCCUPANCY_SQL,
     "flight_occupancy": views.FLIGHT_OCCUPANCY_SQL,
-    "ticket_itinerary": views.TICKET_ITINERARY_SQL,
-    "boarding_detail": views.BOARDING_DETAIL_SQL,
     "baggage_by_flight": views.BAGGAGE_BY_FLIGHT_SQL,
     "flight_detail": views.FLIGHT_DETAIL_SQL,
-    "search_flights": analytics.SEARCH_FLIGHTS_SQL,
     "flight_stats": analytics.FLIGHT_STATS_SQL,
     "classify_flights": analytics.CLASSIFY_FLIGHTS_SQL,
     "frequent_passengers": analytics.FREQUENT_PASSENGERS_SQL,
     "route_profitability": analytics.ROUTE_PROFITABILITY_SQL,
     "route_load_factor": analytics.ROUTE_LOAD_FACTOR_SQL,
+    "route_profitability_by_airline": analytics.ROUTE_PROFITABILITY_BY_AIRLINE_SQL,
     "duplicate_flight_numbers": analytics.DUPLICATE_FLIGHT_NUMBERS_SQL,
     "orphan_tickets": analytics.ORPHAN_TICKETS_SQL,
     "feed_cells": feeds.FEED_CELLS_SQL,

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalized
+from airline_tables import data_dir, normalized
 from pista.operators.keys import max_value
 from pista.plans import boarding
 from pista.sources.tables import Tables

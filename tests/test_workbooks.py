@@ -14,7 +14,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pytest
 
-from conftest import data_dir
+from airline_tables import data_dir
 from pista.sources.files import feed_cells_from_files, workbook_feed_cells
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
