@@ -7,6 +7,8 @@ work folder, ``spark.checkpoint.dir``, in a fresh subfolder per run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,6 +274,23 @@ def load_masters(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(*[f"{out}/resumen/{name}" for name in results])
 
 
+def load_masters_abort(spark: SparkSession, folder: str) -> DataFrame:
+    """The master load, all or nothing; returns the rejected rows of all sheets.
+
+    One rejected row keeps all seven tables from being written; the reject
+    files then say why.
+    """
+    out = sinks.new_run_folder(spark, "load_masters_abort")
+    t = _t(spark, folder)
+    results = masters.load_masters(t.hoja_carga, {name: t[name] for name in MASTER_ORDER}, persist=_persist(out))
+    rejected = [res.rejects.select(F.lit(name).alias("tabla"), "archivo", "fila") for name, res in results.items()]
+    reported = [sinks.write_rejects(res.rejects, f"{out}/rechazos/{name}") for name, res in results.items()]
+    if not any(reported):
+        for name, res in results.items():
+            sinks.write_table(res.table, f"{out}/tablas/{name}")
+    return reduce(DataFrame.unionByName, rejected)
+
+
 def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The audit-log sheet into an empty log table; writes the table and rejects with reasons."""
     out = sinks.new_run_folder(spark, "load_audit_log")
@@ -330,23 +349,24 @@ def bag_feed_actions(spark: SparkSession, folder: str) -> DataFrame:
 def scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every gate scan with its outcome and the running boarding counter after it."""
     t = _t(spark, folder)
-    return boarding.scan_outcomes(t.escaneo, t.ticket_aereo, t.puerta)
+    out = sinks.new_run_folder(spark, "scan_outcomes")
+    return boarding.scan_outcomes(t.escaneo, t.ticket_aereo, t.puerta, persist=_persist(out))
 
 
-def _new_boardings(spark: SparkSession, folder: str) -> DataFrame:
+def _new_boardings(spark: SparkSession, folder: str, out: str) -> DataFrame:
     t = _t(spark, folder)
     first = max_value(t.embarque, "id")
-    return boarding.boardings_from_outcomes(t.escaneo, t.ticket_aereo, t.puerta, first)
+    return boarding.boardings_from_outcomes(t.escaneo, t.ticket_aereo, t.puerta, first, persist=_persist(out))
 
 
 def process_boardings(spark: SparkSession, folder: str) -> DataFrame:
-    """Board all scans; append boardings and audit rows, record the final counter; return the boardings."""
+    """Board all scans; write boardings and audit rows, record the final counter; return the boardings.
+
+    ``tablas/embarque`` of the run holds the new rows alone, as a part to add to the boarding table.
+    """
     out = sinks.new_run_folder(spark, "process_boardings")
-    t = _t(spark, folder)
-    new = sinks.write_table(_new_boardings(spark, folder), f"{out}/nuevos_embarques")
-    table = f"{out}/tablas/embarque"
-    sinks.write_table(t.embarque, table)
-    sinks.append_table(boarding.as_boarding_rows(new, boarding_load_time()), table)
+    new = sinks.write_table(_new_boardings(spark, folder, out), f"{out}/nuevos_embarques")
+    sinks.append_table(boarding.as_boarding_rows(new, boarding_load_time()), f"{out}/tablas/embarque")
     sinks.append_table(boarding.boarding_audit(new), f"{out}/tablas/log_cambios")
     sinks.write_table(new.agg(F.coalesce(F.max("contador"), F.lit(0)).alias("contador")), f"{out}/contador")
     return new
@@ -355,7 +375,7 @@ def process_boardings(spark: SparkSession, folder: str) -> DataFrame:
 def boarding_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of bulk boarding, appended to the audit log of the run."""
     out = sinks.new_run_folder(spark, "boarding_audit")
-    audit = boarding.boarding_audit(_new_boardings(spark, folder))
+    audit = boarding.boarding_audit(_new_boardings(spark, folder, out))
     sinks.append_table(audit, f"{out}/tablas/log_cambios")
     return spark.read.parquet(f"{out}/tablas/log_cambios")
 
@@ -373,14 +393,14 @@ def _registration(spark: SparkSession, folder: str, out: str) -> registration.Re
 
 
 def register_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the requested flights; append accepted flights and their audit rows; return outcomes."""
+    """Register the requested flights; write accepted flights and their audit rows; return outcomes.
+
+    ``tablas/vuelo`` of the run holds the new rows alone, as a part to add to the flight table.
+    """
     out = sinks.new_run_folder(spark, "register_flights")
-    t = _t(spark, folder)
     reg = _registration(spark, folder, out)
     outcomes = sinks.write_table(reg.outcomes, f"{out}/resultados")
-    table = f"{out}/tablas/vuelo"
-    sinks.write_table(t.vuelo, table)
-    sinks.append_table(reg.flights, table)
+    sinks.append_table(reg.flights, f"{out}/tablas/vuelo")
     sinks.append_table(reg.audit, f"{out}/tablas/log_cambios")
     return outcomes
 
@@ -479,6 +499,7 @@ def load_then_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     loaded = {name: res.tables[name] for name in LOADED_TABLES}
     columns = sinks.write_table(dictionary.dict_columns(loaded), f"{out}/columnas")
     sinks.write_table(dictionary.dict_tables(loaded), f"{out}/tablas")
+    # Passes and the audit log are loaded too, so their references and keys are described as well.
     sinks.write_table(dictionary.dict_foreign_keys(loaded), f"{out}/claves_foraneas")
     sinks.write_table(dictionary.dict_keys(loaded), f"{out}/claves")
     dictionary.export_dictionary(columns, f"{out}/diccionario")

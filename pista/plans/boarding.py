@@ -33,20 +33,30 @@ def scan_checks(escaneo: DataFrame, ticket_aereo: DataFrame, puerta: DataFrame)
     return s.withColumn("motivo", motivo).drop("_tid", "_tvuelo", "_gid")
 
 
+def _counted(escaneo: DataFrame, ticket_aereo: DataFrame, puerta: DataFrame, bucket_size: int, persist) -> DataFrame:
+    """Checked scans with ``_n``, the accepted ones so far.
+
+    Counting reads the checked scans twice; ``persist`` (frame, label) -> frame
+    may write them first, so that scans and tickets meet once.
+    """
+    s = scan_checks(escaneo, ticket_aereo, puerta)
+    if persist is not None:
+        s = persist(s, "escaneos_revisados")
+    return running_count(s, F.col("motivo").isNull(), ["ord"], "_n", bucket_size)
+
+
 def scan_outcomes(escaneo: DataFrame, ticket_aereo: DataFrame, puerta: DataFrame, start: int = 0,
-                  bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+                  bucket_size: int = DEFAULT_BUCKET, persist=None) -> DataFrame:
     """ord, aceptado, motivo and the counter after each scan (starting from ``start``)."""
-    s = scan_checks(escaneo, ticket_aereo, puerta)
-    s = running_count(s, F.col("motivo").isNull(), ["ord"], "_n", bucket_size)
+    s = _counted(escaneo, ticket_aereo, puerta, bucket_size, persist)
     return s.select("ord", F.col("motivo").isNull().alias("aceptado"), "motivo",
                     (F.col("_n") + F.lit(start)).cast("bigint").alias("contador"))
 
 
 def boardings_from_outcomes(escaneo: DataFrame, ticket_aereo: DataFrame, puerta: DataFrame, first_id: int,
-                            start: int = 0, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+                            start: int = 0, bucket_size: int = DEFAULT_BUCKET, persist=None) -> DataFrame:
     """One new boarding per accepted scan: ids follow ``first_id`` in ord order, with the counter."""
-    s = scan_checks(escaneo, ticket_aereo, puerta)
-    s = running_count(s, F.col("motivo").isNull(), ["ord"], "_n", bucket_size).filter(F.col("motivo").isNull())
+    s = _counted(escaneo, ticket_aereo, puerta, bucket_size, persist).filter(F.col("motivo").isNull())
     return s.select(
         (F.lit(first_id) + F.col("_n")).cast("bigint").alias("id"), "vuelo_id",
         F.col("ticket_id").alias("ticket_aereo_id"), "puerta_id", F.col("ts").alias("hora_embarque"),

@@ -244,19 +244,19 @@ def accepted_header_names(sheet: str) -> set[str] | None:
     return set(spec.names) | set(spec.aliases)
 
 
-def references() -> list[tuple[str, str, str, str]]:
-    """Every reference between stored tables as (table, column, parent, parent column)."""
+def references(names=STORED) -> list[tuple[str, str, str, str]]:
+    """Every reference between the named tables as (table, column, parent, parent column)."""
     out = []
-    for t in STORED:
+    for t in names:
         for fk in TABLES[t].foreign_keys:
             out.append((t, fk.column, fk.parent, fk.parent_column))
     return out
 
 
-def declared_keys() -> list[tuple[str, str, str]]:
-    """Every declared key of the stored tables as (table, key name, column)."""
+def declared_keys(names=STORED) -> list[tuple[str, str, str]]:
+    """Every declared key of the named tables as (table, key name, column)."""
     out = []
-    for t in STORED:
+    for t in names:
         spec = TABLES[t]
         out.append((t, "PRIMARY", spec.primary_key))
         for u in spec.unique:

@@ -36,8 +36,10 @@ def exact_glob(path: str) -> str:
 
 def _closing_counter(spark: SparkSession, state_path: str, batch_id: int) -> int:
     try:
-        state = spark.read.parquet(state_path)
-    except AnalysisException:
+        state = spark.read.schema("contador bigint, batch_id bigint").parquet(state_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     row = state.filter(F.col("batch_id") < batch_id).agg(F.max_by("contador", "batch_id")).first()
     return 0 if row is None or row[0] is None else int(row[0])

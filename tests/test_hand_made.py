@@ -66,3 +66,9 @@ def test_wide_files_keep_every_cell(spark, tmp_path):
     (tmp_path / "vuelo_20240101_000000.csv").write_text(",".join(header) + "\n" + ",".join(map(str, range(300))) + "\n")
     rows = {r.fila: r.celdas for r in files.csv_feed_cells(spark, str(tmp_path)).collect()}
     assert rows[0] == header and rows[1] == [str(i) for i in range(300)]
+
+
+def test_all_or_nothing_load_reports_what_the_plain_load_rejects(spark, small_dir):
+    plain = {r.tabla: r.filas for r in jobs.load_masters(spark, small_dir).filter("accion = 'rechazado'").collect()}
+    got = jobs.load_masters_abort(spark, small_dir).groupBy("tabla").count().collect()
+    assert {r.tabla: r["count"] for r in got} == plain
