@@ -10,6 +10,7 @@ to the text they came from.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import re
 import zlib
@@ -30,8 +31,12 @@ DROPOUT = 0.1
 VARIANTS = 2
 #: Words whose segmentation a task remembers, and the longest such word.
 REMEMBERED, LONGEST = 400_000, 64
+#: Words that are merged side by side.
+BULK = 4096
+#: Number of the first symbol that is no piece, and of what stands behind a word's end.
+OTHER, END = 1 << 24, (1 << 31) - 1
 #: Rank of a pair that can't merge.
-NEVER = 1 << 40
+NEVER = (1 << 63) - 1
 
 
 class Pieces:
@@ -56,50 +61,110 @@ class Pieces:
         #: The same holds for lines when no piece holds a line break.
         self.by_line = not any("\n" in p for p in self.ids)
         #: Merged pieces by rank, best score first.
-        self.ranks = {p: k for k, p in enumerate(sorted(self.ids, key=lambda p: -sp.get_score(self.ids[p])))}
+        ranked = sorted(self.ids, key=lambda p: -sp.get_score(self.ids[p]))
+        self.ranks = {p: k for k, p in enumerate(ranked)}
+        # In bulk a symbol is a number: the rank of a piece, or OTHER and the code point of a character that is none.
+        self.symbols = np.arange(0x110000, dtype=np.int64) + OTHER
+        for p, k in self.ranks.items():
+            if len(p) == 1:
+                self.symbols[ord(p)] = k
+        self.piece_ids = np.array([self.ids[p] for p in ranked], np.int32)
+        pairs = sorted((self._number(p[:i]) << 32 | self._number(p[i:]), k) for p, k in self.ranks.items()
+                       for i in range(1, len(p)) if self._number(p[:i]) >= 0 and self._number(p[i:]) >= 0)
+        self.pairs, self.merged = (np.array(column, np.int64) for column in zip(*pairs, (NEVER, NEVER)))
         self.dropout = dropout
         self.seed = seed
         #: Uniform draws of the seed, looked up by hash.
-        self.draws = np.random.default_rng(seed).random(1 << 16).tolist()
+        self.draws = np.random.default_rng(seed).random(1 << 16)
         word = f"{MARK}*[^{MARK}]+|{MARK}+"
         self.parts = re.compile((f"\n|{MARK}*[^{MARK}\n]+|{MARK}+" if self.by_line else word) if self.by_word else "(?s:.+)")
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        #: A mark that stands in the text itself is spelled in bytes, so that it does not come back as a space.
+        self.mark = np.array([self.bytes[b] for b in MARK.encode()], np.int32).tobytes()
+        self.known: list[dict[str, bytes]] = [{"": self.mark} for _ in range(VARIANTS)]
+
+    def _number(self, text: str) -> int:
+        """The number of a symbol; -1 if no merge gives it."""
+        return self.ranks.get(text, int(self.symbols[ord(text)]) if len(text) == 1 else -1)
 
     def _skips(self, key: int, place: int, piece: int) -> bool:
         return self.draws[(key + place * 104729 + piece * 7919) & 0xFFFF] < self.dropout
 
+    def _key(self, word: str, variant: int) -> int:
+        return zlib.crc32(word.encode(), self.seed & 0xFFFFFFFF) + variant * 40503
+
     def segment(self, word: str, variant: int = 0) -> list[int]:
         """Piece ids of a word, its mark included.  A character outside the vocabulary becomes its bytes."""
-        key = zlib.crc32(word.encode(), self.seed & 0xFFFFFFFF) + variant * 40503
-        symbols = (self._merge if len(word) <= LONGEST else self._merge_long)(list(word), key)
-        ids: list[int] = []
-        for s in symbols:
-            found = self.ids.get(s)
-            if found is None:
-                ids += [self.bytes[b] for b in s.encode()]
-            else:
-                ids.append(found)
-        return ids
-
-    def _merge(self, symbols: list[str], key: int) -> list[str]:
-        """Merge a short word; its agenda is a list with the rank of each neighbouring pair."""
-        ranks, draws, dropout = self.ranks, self.draws, self.dropout
-        agenda = [ranks.get(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
-        while agenda:
-            best = min(agenda)
-            if best == NEVER:
-                break
-            i = agenda.index(best)
-            if dropout and draws[(key + i * 104729 + len(symbols) * 1299709 + best * 7919) & 0xFFFF] < dropout:
-                agenda[i] = NEVER
-                continue
-            symbols[i] += symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = ranks.get(symbols[i] + symbols[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = ranks.get(symbols[i - 1] + symbols[i], NEVER)
-        return symbols
+        return np.frombuffer(self._segment([word], variant)[0], np.int32).tolist()
+
+    def _segment(self, words: list[str], variant: int) -> list[bytes]:
+        """Packed piece ids of many words."""
+        out = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        short = bisect.bisect_right(order, LONGEST, key=lambda i: len(words[i]))
+        for a in range(0, short, BULK):
+            part = order[a:min(a + BULK, short)]
+            for i, ids in zip(part, self._merge([words[i] for i in part], variant)):
+                out[i] = ids
+        for i in order[short:]:
+            symbols = self._merge_long(list(words[i]), self._key(words[i], variant))
+            out[i] = np.array([k for s in symbols for k in self._spelled(s)], np.int32).tobytes()
+        return out
+
+    def _spelled(self, symbol: str) -> list[int]:
+        found = self.ids.get(symbol)
+        return [self.bytes[b] for b in symbol.encode()] if found is None else [found]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that each pair of symbols merges into, or NEVER."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.merged[at], NEVER)
+
+    def _merge(self, words: list[str], variant: int) -> list[bytes]:
+        """Merge words of similar length side by side, one step of each word's agenda at a time.
+
+        A word is a row of symbols; its agenda is a row with the rank of each neighbouring pair.
+        """
+        lengths = np.array([len(w) for w in words])
+        width = int(lengths[-1])
+        columns = np.arange(width + 1)
+        texts = np.array(words, f"<U{width + 1}").view(np.uint32).reshape(len(words), width + 1)
+        symbols = np.where(columns < lengths[:, None], self.symbols[texts], END)
+        agenda = self._ranks_of(symbols[:, :-1], symbols[:, 1:])
+        keys = np.array([self._key(w, variant) for w in words])
+        done, rows = np.full_like(symbols, END), np.arange(len(words))
+        while len(rows):
+            at = agenda.argmin(axis=1)
+            best = agenda[np.arange(len(rows)), at]
+            going = best != NEVER
+            if not going.all():
+                done[rows[~going]] = symbols[~going]
+                rows, symbols, agenda, keys, lengths, at, best = (x[going] for x in (rows, symbols, agenda, keys, lengths, at, best))
+            skipped = self.draws[(keys + at * 104729 + lengths * 1299709 + best * 7919) & 0xFFFF] < self.dropout
+            agenda[skipped, at[skipped]] = NEVER
+            merging = np.flatnonzero(~skipped)
+            at, best = at[merging], best[merging]
+            # What stands behind a merged pair moves up by one.
+            source = np.minimum(columns + (columns > at[:, None]), width)
+            moved = np.take_along_axis(symbols[merging], source, 1)
+            moved[np.arange(len(at)), at] = best
+            ranks = np.take_along_axis(agenda[merging], np.minimum(source[:, :-1], width - 1), 1)
+            ranks[:, -1] = NEVER
+            here = np.arange(len(at))
+            ranks[here, at] = self._ranks_of(best, moved[here, at + 1])
+            here = here[at > 0]
+            ranks[here, at[here] - 1] = self._ranks_of(moved[here, at[here] - 1], best[here])
+            symbols[merging], agenda[merging] = moved, ranks
+            lengths[merging] -= 1
+        kept = done != END
+        ends = np.cumsum(kept.sum(axis=1) * 4).tolist()
+        plain = (done < OTHER) | ~kept
+        flat = self.piece_ids[np.where(done < OTHER, done, 0)[kept]].tobytes()
+        out = [flat[a:b] for a, b in zip([0, *ends], ends)]
+        for i in np.flatnonzero(~plain.all(axis=1)).tolist():
+            out[i] = np.array([k for s in done[i][kept[i]].tolist() for k in (
+                [self.piece_ids[s]] if s < OTHER else self._spelled(chr(s - OTHER)))], np.int32).tobytes()
+        return out
 
     def _merge_long(self, symbols: list[str | None], key: int) -> list[str]:
         """Merge a run of any length; its agenda is a heap, so the time stays near the run's length."""
@@ -122,30 +187,40 @@ class Pieces:
                     heapq.heappush(agenda, (ranks[symbols[a] + symbols[b]], a, b, symbols[a] + symbols[b]))
         return [s for s in symbols if s is not None]
 
-    def _packed(self, word: str, variant: int) -> bytes:
-        known = self.known[variant]
-        found = known.get(word)
-        if found is None:
-            found = np.array(self.segment(word, variant), np.int32).tobytes()
-            if len(word) <= LONGEST:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[word] = found
-        return found
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, marks included; an empty one stands for a mark in the text itself."""
+        first, *others = text.split(MARK)
+        words = self.parts.findall(MARK + first.replace(" ", MARK)) if text else []
+        for part in others:
+            words += ["", *self.parts.findall(part.replace(" ", MARK))]
+        return words
 
-    def encode(self, text: str, turn: int = 0) -> np.ndarray:
-        """Piece ids of a text.  ``turn`` shifts which variant the first word takes."""
-        if not text:
-            return np.zeros(0, np.int32)
+    def encode_all(self, texts: list[str], turns: list[int]) -> list[np.ndarray]:
+        """Piece ids of many texts.  A text's turn shifts which variant its first word takes."""
+        split = [self._words(t) for t in texts]
+        passing = []
+        for v, known in enumerate(self.known):
+            if len(known) >= REMEMBERED:
+                known.clear()
+                known[""] = self.mark
+            new = list({w for words, turn in zip(split, turns) for w in words[(v - turn) % VARIANTS::VARIANTS] if w not in known})
+            known.update(zip(new, self._segment(new, v)))
+            passing.append([w for w in new if len(w) > LONGEST])
         out = []
-        for k, part in enumerate(text.split(MARK)):
-            # A mark that stands in the text itself is spelled in bytes, so that it does not come back as a space.
-            if k:
-                out.append(np.array([self.bytes[b] for b in MARK.encode()], np.int32).tobytes())
-            marked = part.replace(" ", MARK) if k else MARK + part.replace(" ", MARK)
-            words = self.parts.findall(marked)
-            out += [self._packed(w, (turn + i) % VARIANTS) for i, w in enumerate(words)]
-        return np.frombuffer(b"".join(out), np.int32)
+        for words, turn in zip(split, turns):
+            ids = [b""] * len(words)
+            for v, known in enumerate(self.known):
+                a = (v - turn) % VARIANTS
+                ids[a::VARIANTS] = map(known.__getitem__, words[a::VARIANTS])
+            out.append(np.frombuffer(b"".join(ids), np.int32))
+        for known, long in zip(self.known, passing):
+            for w in long:
+                del known[w]
+        return out
+
+    def encode(self, text: str, turn: int = 0) -> np.ndarray:
+        """Piece ids of one text."""
+        return self.encode_all([text], [turn])[0]
 
     def decode(self, ids) -> str:
         """The text of a list of piece ids."""
@@ -168,10 +243,9 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: fl
         for batch in batches:
             for a in range(0, batch.num_rows, 256):
                 part = batch.slice(a, 256)
-                ids, same = [], []
-                for key, text in zip(part.column("turn").to_pylist(), part.column("text").to_pylist()):
-                    ids.append(pieces.encode(text or "", key))
-                    same.append(pieces.decode(ids[-1].tolist()) == (text or ""))
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                ids = pieces.encode_all(texts, part.column("turn").to_pylist())
+                same = [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(np.diff(ends)), pa.array(same)],

@@ -44,6 +44,38 @@ def test_pieces_round_trip_and_match_the_library(model_bytes):
     assert len({tuple(pieces.Pieces(model_bytes, 0.5, seed=s).segment(word)) for s in range(8)}) > 2
 
 
+def test_bulk_merging_against_one_word_at_a_time(model_bytes):
+    varied = pieces.Pieces(model_bytes, 0.3, seed=5)
+    letters = random.Random(2)
+    words = ["▁" + "".join(letters.choices("aeinrst日é🎉", k=letters.randint(0, 20))) for _ in range(500)]
+
+    def merged(word, variant):
+        symbols, skipped = list(word), set()
+        while True:
+            ranks = [varied.ranks.get(a + b, pieces.NEVER) for a, b in zip(symbols, symbols[1:])]
+            open_pairs = [(r, i) for i, r in enumerate(ranks) if r != pieces.NEVER and id(symbols[i]) not in skipped]
+            if not open_pairs:
+                return [k for s in symbols for k in varied._spelled(str(s))]
+            best, i = min(open_pairs)
+            draw = varied._key(word, variant) + i * 104729 + len(symbols) * 1299709 + best * 7919
+            if varied.draws[draw & 0xFFFF] < varied.dropout:
+                symbols[i] = Symbol(symbols[i])
+                skipped.add(id(symbols[i]))
+                kept.append(symbols[i])
+            else:
+                symbols[i:i + 2] = [Symbol(symbols[i] + symbols[i + 1])]
+                if i:
+                    symbols[i - 1] = Symbol(symbols[i - 1])
+                kept.extend(symbols)
+
+    class Symbol(str):
+        """A string with an identity of its own, so that a skipped pair is known until a neighbour changes."""
+
+    kept: list = []
+    for variant in range(pieces.VARIANTS):
+        assert [np.frombuffer(b, np.int32).tolist() for b in varied._segment(words, variant)] == [merged(w, variant) for w in words]
+
+
 def test_documents_encode_and_decode(spark):
     encoded = pieces.encode_documents(_docs(spark, [None, *ODD_TEXTS]))
     rows = {r.doc_id: r for r in encoded.collect()}
