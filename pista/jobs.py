@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pista.plans import analytics, views
 from pista.plans import feeds as feed_jobs
-from pista.plans import boarding, dependents, dictionary, full_load, masters, registration, tickets
+from pista.plans import boarding, dependents, dictionary, full_load, masters, quarantine, registration, tickets
 from pista.plans import sql_surface as sql_surface_plan
 from pista.operators.keys import max_value
 from pista.sources import files, sinks
@@ -372,6 +372,12 @@ def process_boardings(spark: SparkSession, folder: str) -> DataFrame:
     return new
 
 
+def boarding_closeout(spark: SparkSession, folder: str) -> DataFrame:
+    """Board all scans, then count boarded and missing tickets of every flight."""
+    t = _t(spark, folder)
+    return boarding.closeout(t.vuelo, t.ticket_aereo, t.embarque, process_boardings(spark, folder))
+
+
 def boarding_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of bulk boarding, appended to the audit log of the run."""
     out = sinks.new_run_folder(spark, "boarding_audit")
@@ -506,6 +512,16 @@ def load_then_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return dictionary.read_exported_dictionary(spark, f"{out}/diccionario")
 
 
+def load_then_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole load, then every column of the loaded tables with its nullability, default, key, reference and nulls."""
+    out = sinks.new_run_folder(spark, "load_then_columns")
+    res = full_load.load_all_feeds(_t(spark, folder).hoja_carga, _stored(spark, folder), f"{out}/carga")
+    columns = dictionary.dict_columns({name: res.tables[name] for name in LOADED_TABLES})
+    written = sinks.write_table(dictionary.describe_structure(columns), f"{out}/columnas")
+    dictionary.export_dictionary(written, f"{out}/diccionario")
+    return written
+
+
 def load_then_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job: merge the ticket feed, then every flight's occupancy over the merged tickets."""
     out = sinks.new_run_folder(spark, "load_then_occupancy")
@@ -516,6 +532,11 @@ def load_then_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return views.flight_occupancy(t.vuelo, t.aerolinea, merged)
 
 
+def quarantine_broken_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the stored tables by whether their references hold; return the refused rows."""
+    return quarantine.quarantine(_stored(spark, folder), sinks.new_run_folder(spark, "quarantine"))
+
+
 def sql_surface(spark: SparkSession, folder: str) -> DataFrame:
     """Register the views and procedures for SQL and run one example call of each."""
     return sql_surface_plan.sql_surface(spark, _t(spark, folder))

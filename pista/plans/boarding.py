@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pista.functions import ci_key
 from pista.operators.numbering import DEFAULT_BUCKET, running_count
+from pista.plans.sqltext import key_sql
 
 BOARDED = "OK"
 AUDIT_WHO = "SISTEMA"
@@ -78,6 +80,27 @@ def as_boarding_rows(boardings: DataFrame, creado_en) -> DataFrame:
                             F.lit(creado_en).cast("timestamp_ntz").alias("creado_en"))
 
 
+def closeout(vuelo: DataFrame, ticket_aereo: DataFrame, embarque: DataFrame, new: DataFrame) -> DataFrame:
+    """Tickets of every flight, how many have boarded and how many are missing, and the flight's new boardings.
+
+    A ticket has boarded when a new boarding, or a stored one in state OK,
+    names both the ticket and its flight.  Boardings shrink to distinct tickets
+    before they meet the tickets.
+    """
+    pair = ["vuelo_id", "ticket_aereo_id"]
+    stored = embarque.filter(ci_key("estado") == ci_key(F.lit(BOARDED))).select(*pair)
+    boarded = stored.unionByName(new.select(*pair)).distinct().select(
+        F.col("vuelo_id").alias("_vuelo"), F.col("ticket_aereo_id").alias("_ticket"))
+    tickets = (ticket_aereo.select("id", "vuelo_id")
+               .join(boarded, (F.col("id") == F.col("_ticket")) & (F.col("vuelo_id") == F.col("_vuelo")), "left")
+               .groupBy("vuelo_id").agg(F.count(F.lit(1)).alias("tickets"), F.count("_ticket").alias("embarcados")))
+    added = new.groupBy("vuelo_id").agg(F.count(F.lit(1)).alias("embarques_nuevos"))
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("tickets", "embarcados", "embarques_nuevos")}
+    return (vuelo.select(F.col("id").alias("vuelo_id")).join(tickets, "vuelo_id", "left").join(added, "vuelo_id", "left")
+            .select("vuelo_id", n["tickets"].alias("tickets"), n["embarcados"].alias("embarcados"),
+                    (n["tickets"] - n["embarcados"]).alias("sin_embarcar"), n["embarques_nuevos"].alias("embarques_nuevos")))
+
+
 _CHECKS_SQL = """
 WITH c AS (
   SELECT e.ord, e.ticket_id, e.vuelo_id, e.puerta_id, e.ts,
@@ -102,3 +125,15 @@ SELECT 'SISTEMA' AS quien, 'embarque' AS que, ticket_id AS entidad_id, 'INSERT'
        'Embarque procesado. Total: ' || CAST(contador AS VARCHAR) AS detalles, ts
 FROM o WHERE motivo IS NULL
 """
+
+BOARDING_CLOSEOUT_SQL = _CHECKS_SQL + f"""
+, nuevos AS (SELECT vuelo_id, ticket_id FROM o WHERE motivo IS NULL),
+b AS (SELECT vuelo_id, ticket_id FROM nuevos
+      UNION SELECT vuelo_id, ticket_aereo_id FROM embarque WHERE {key_sql('estado')} = 'ok'),
+t AS (SELECT t.vuelo_id, COUNT(*) AS n, COUNT(b.ticket_id) AS a
+      FROM ticket_aereo t LEFT JOIN b ON b.ticket_id = t.id AND b.vuelo_id = t.vuelo_id GROUP BY t.vuelo_id),
+s AS (SELECT vuelo_id, COUNT(*) AS n FROM nuevos GROUP BY vuelo_id)
+SELECT v.id AS vuelo_id, COALESCE(t.n, 0) AS tickets, COALESCE(t.a, 0) AS embarcados,
+       COALESCE(t.n - t.a, 0) AS sin_embarcar, COALESCE(s.n, 0) AS embarques_nuevos
+FROM vuelo v LEFT JOIN t ON t.vuelo_id = v.id LEFT JOIN s ON s.vuelo_id = v.id
+"""

@@ -37,6 +37,7 @@ class TableSpec:
     columns: tuple[Column, ...]
     primary_key: str | None = "id"
     unique: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()  # looked up often, but neither unique nor a reference
     foreign_keys: tuple[ForeignKey, ...] = ()
     stored: bool = True
     aliases: dict = field(default_factory=dict)
@@ -125,7 +126,7 @@ _register(TableSpec("vuelo", (
     _c("resultado", "string", 20, checked=False),
     _c("observacion", "string", 255, checked=False),
     _c("creado_en", "timestamp_ntz", default=NOW_DEFAULT),
-), foreign_keys=(
+), indexed=("numero_vuelo", "fecha"), foreign_keys=(
     ForeignKey("aerolinea_id", "aerolinea"),
     ForeignKey("aeronave_id", "aeronave"),
     ForeignKey("puerta_id", "puerta"),
@@ -202,7 +203,7 @@ _register(TableSpec("log_cambios", (
     _c("accion", "string", 20, True),
     _c("detalles", "string"),
     _c("ts", "timestamp_ntz", default=NOW_DEFAULT),
-), stored=False))
+), indexed=("que",), stored=False))
 
 # Raw inputs: described by the dictionary, never loaded from feeds.
 _register(TableSpec("escaneo", (
@@ -244,6 +245,30 @@ def accepted_header_names(sheet: str) -> set[str] | None:
     return set(spec.names) | set(spec.aliases)
 
 
+def nullable(table: str, column: str) -> bool:
+    """Whether a stored row may leave the column empty."""
+    c = TABLES[table].column(column)
+    return not (c.required or c.default is not None or column == TABLES[table].primary_key)
+
+
+def default_text(table: str, column: str) -> str | None:
+    """A column's default as a database describes it."""
+    default = TABLES[table].column(column).default
+    if default == NOW_DEFAULT:
+        return "CURRENT_TIMESTAMP"
+    return str(int(default)) if isinstance(default, bool) else default
+
+
+def key_kind(table: str, column: str) -> str | None:
+    """PRI, UNI or MUL for a primary key, a unique key, and a reference or other indexed column."""
+    spec = TABLES[table]
+    if column == spec.primary_key:
+        return "PRI"
+    if column in spec.unique:
+        return "UNI"
+    return "MUL" if column in spec.indexed or any(k.column == column for k in spec.foreign_keys) else None
+
+
 def references(names=STORED) -> list[tuple[str, str, str, str]]:
     """Every reference between the named tables as (table, column, parent, parent column)."""
     out = []

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from pista import jobs
 from pista.functions.parse import lenient_int, parse_timestamp
+from pista.plans import dictionary, quarantine
 from pista.sources import files, sinks
+from pista.sources.tables import empty_table
+from pista.specs import TABLES
 
 
 def _write(spark, folder, name, ddl, rows):
@@ -72,3 +75,32 @@ def test_all_or_nothing_load_reports_what_the_plain_load_rejects(spark, small_di
     plain = {r.tabla: r.filas for r in jobs.load_masters(spark, small_dir).filter("accion = 'rechazado'").collect()}
     got = jobs.load_masters_abort(spark, small_dir).groupBy("tabla").count().collect()
     assert {r.tabla: r["count"] for r in got} == plain
+
+
+def test_refusals_pass_from_parents_to_children(spark, tmp_path):
+    sound = {"aerolinea": [(1,)], "aeropuerto": [(1,)], "terminal": [(1,)], "pasajero": [(1,)],
+             "puerta": [(1, {"terminal_id": 1}), (2, {"terminal_id": 9})], "aeronave": [(1, {"aerolinea_id": 1})],
+             "vuelo": [(1, {"puerta_id": None}), (2, {"puerta_id": 2}), (3, {"puerta_id": 8})],
+             "ticket_aereo": [(1, {"vuelo_id": 1}), (2, {"vuelo_id": 2}), (3, {"vuelo_id": 2, "pasajero_id": 7})],
+             "equipaje": [(1, {"ticket_aereo_id": 2, "vuelo_id": 1})], "embarque": []}
+    tables = {}
+    for name, rows in sound.items():
+        spec = TABLES[name]
+        tables[name] = spark.createDataFrame(
+            [tuple(({k.column: 1 for k in spec.foreign_keys} | {"id": r[0]} | (r[1] if len(r) > 1 else {})).get(c) for c in spec.names)
+             for r in rows], spec.ddl)
+    refused = {tuple(r) for r in quarantine.quarantine(tables, str(tmp_path / "out")).collect()}
+    assert refused == {("puerta", 2, True), ("vuelo", 2, False), ("vuelo", 3, True), ("ticket_aereo", 2, False),
+                       ("ticket_aereo", 3, True), ("equipaje", 1, False)}
+    assert [r.id for r in spark.read.parquet(str(tmp_path / "out" / "vuelo" / "rechazada=false")).collect()] == [1]
+
+
+def test_columns_are_described_with_their_structure(spark, small_dir):
+    columns = dictionary.dict_columns({"vuelo": jobs._t(spark, small_dir).vuelo, "log_cambios": empty_table(spark, "log_cambios")})
+    rows = {(r.tabla, r.columna): tuple(r)[3:7] for r in dictionary.describe_structure(columns).collect()}
+    assert len(rows) == 22
+    assert rows["vuelo", "id"] == ("NO", None, "PRI", None)
+    assert rows["vuelo", "puerta_id"] == ("YES", None, "MUL", "puerta")
+    assert rows["vuelo", "creado_en"] == ("NO", "CURRENT_TIMESTAMP", None, None)
+    assert rows["log_cambios", "entidad_id"] == ("NO", None, None, None)
+    assert rows["log_cambios", "que"] == ("NO", None, "MUL", None)

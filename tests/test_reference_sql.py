@@ -4,7 +4,7 @@ import pytest
 
 from airline_tables import same_rows
 from pista import jobs
-from pista.plans import analytics, boarding, dictionary, feeds, masters, registration, tickets, views
+from pista.plans import analytics, boarding, dictionary, feeds, masters, quarantine, registration, tickets, views
 
 CASES = {
     "top_occupancy": views.TOP_OCCUPANCY_SQL,
@@ -39,6 +39,8 @@ CASES = {
     "validate_passenger_feed": masters.VALIDATE_PASSENGER_FEED_SQL,
     "scan_outcomes": boarding.SCAN_OUTCOMES_SQL,
     "process_boardings": boarding.PROCESS_BOARDINGS_SQL,
+    "boarding_closeout": boarding.BOARDING_CLOSEOUT_SQL,
+    "quarantine_broken_references": quarantine.QUARANTINE_BROKEN_REFERENCES_SQL,
     "boarding_audit_entries": boarding.BOARDING_AUDIT_ENTRIES_SQL,
     "register_flights": registration.REGISTER_FLIGHTS_SQL,
     "registration_audit_entries": registration.REGISTRATION_AUDIT_ENTRIES_SQL,
