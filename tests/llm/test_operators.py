@@ -97,6 +97,30 @@ def test_toxicity_learns_from_labels(spark):
     assert {r.score for r in toxicity.score_documents(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def _toxicity_of(spark, toxic_part, ordinary_part, filler):
+    """Right predictions among texts made up of filler words and a class's own part."""
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(filler, k=40) + [toxic_part if i % 4 == 0 else ordinary_part] * 2 + rng.choices(filler, k=5))
+             for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    rows = toxicity.score_documents(_docs(spark, texts), labels).collect()
+    return sum(r.predicted == int(r.doc_id % 4 == 0) for r in rows) / len(rows)
+
+
+def test_toxicity_reads_whole_words_phrases_and_unspaced_scripts(spark):
+    filler = [f"{a}{b}word" for a in "bdfgklm" for b in "aeiou"]
+    assert _toxicity_of(spark, "mothgrobian", "mother", filler) == 1
+    assert _toxicity_of(spark, "green goblin now", "goblin green now", filler) == 1
+    han = [chr(0x4E00 + i) for i in range(60)]
+    assert len(toxicity.word_hashes("日本語 Text")) == 4
+    assert _toxicity_of(spark, "".join(han[:10]) + "龍龜", "".join(han[:12]), ["".join(han[i:i + 8]) for i in range(50)]) == 1
+
+
+def test_toxicity_keeps_every_expression(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 5)
+    assert _toxicity_of(spark, "grobian", "flower", [f"{a}{b}word" for a in "bdfgklm" for b in "aeiou"]) == 1
+
+
 def test_neighbours_against_brute_force(spark):
     x = np.random.default_rng(5).normal(size=(400, 16))
     x[10:30] = x[10]
