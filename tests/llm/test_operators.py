@@ -248,6 +248,14 @@ def test_personal_data_spans():
     assert personal_data.find_spans("1" * 200_000 + "a" * 200_000 + "@" * 1000) == []
 
 
+def test_numbers_end_before_what_follows_them():
+    # Well-known sample numbers, not those of real accounts.
+    assert personal_data.mask("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX") == "<IBAN> BIC COBADEFFXXX"
+    text = "4111 1111 1111 1111 12/26"
+    assert personal_data.mask(text) == "<CARD> 12/26"
+    assert [s[:3] for s in personal_data.find_spans(text)] == [(0, 19, "inner_card")]
+
+
 def test_archives_round_trip(spark, tmp_path):
     payloads = ["", "plain", "has\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\ninside é", None]
     rows = spark.createDataFrame(list(enumerate(payloads)), "i long, body string").withColumn("body", F.coalesce("body", F.lit("")))
