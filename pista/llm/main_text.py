@@ -22,6 +22,8 @@ ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:
 
 #: Elements whose content is no text of the page.
 UNSHOWN = frozenset("script style template noscript textarea title iframe svg math object select option button".split())
+#: Of these, the ones that hold no tags and run to the page's end if they aren't closed.
+RAW = frozenset("script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
@@ -51,12 +53,47 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    #: Elements around it whose names speak of boilerplate.
+    charged: tuple[int, ...] = ()
 
 
-def text_blocks(source: str) -> list[Block]:
-    """The page's text blocks in order, references decoded and white space made single."""
+def _end_of_unshown(source: str, at: int, name: str, parent: str) -> int:
+    """Where an element whose start tag ends at ``at`` ends: behind its end tag, or before the next tag if it has none.
+
+    An end tag behind the parent's, or for an option or button behind the next
+    one's start, is another element's.
+    """
+    if name in RAW:
+        end = re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I).search(source, at)
+        return end.end() if end else len(source)
+    names = "|".join(re.escape(n) for n in (name, parent) if n)
+    own, others = 1, 0
+    for m in re.compile(rf"<(/?)({names})(?=[\s/>])[^>]*>?", re.I).finditer(source, at):
+        step = -1 if m[1] else 0 if m[0].endswith("/>") else 1
+        if m[2].lower() == name:
+            if step > 0 and name in ("option", "button"):
+                break
+            own += step
+            if not own:
+                return m.end()
+        else:
+            others += step
+            if others < 0:
+                break
+    following = source.find("<", at)
+    return following if following >= 0 else len(source)
+
+
+def text_blocks(source: str, spared: frozenset[int] | None = None) -> list[Block]:
+    """The page's text blocks in order, references decoded and white space made single.
+
+    A wrapper that holds an article and half of the page's text is no
+    boilerplate, whatever its class says; such wrappers are known after a first
+    reading and ``spared`` in a second.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, 0.0, ())]
+    holders: set[int] = set()
     made, links, at, current = 0, 0, 0, None
     while at < len(source):
         m = TOKEN.match(source, at)
@@ -65,7 +102,7 @@ def text_blocks(source: str) -> list[Block]:
         if not name:
             if m[0][0] != "<" or m[0] == "<":
                 if current is None:
-                    current = Block(stack[-1][1], len(stack), stack[-1][2])
+                    current = Block(stack[-1][1], len(stack), stack[-1][2], charged=stack[-1][3])
                     blocks.append(current)
                 current.parts.append(m[0])
                 current.linked += len(m[0]) if links else 0
@@ -86,8 +123,8 @@ def text_blocks(source: str) -> list[Block]:
                     break
             continue
         if name in UNSHOWN:
-            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            if name in RAW or not attributes.endswith("/"):
+                at = _end_of_unshown(source, at, name, stack[-1][0])
             continue
         if name in VOID:
             continue
@@ -98,23 +135,32 @@ def text_blocks(source: str) -> list[Block]:
             elif stack[k][0] in ("ul", "ol", "table", "dl") or not shut:
                 break
         named = " ".join(v for _, *vs in ATTRIBUTE.findall(attributes) for v in vs if v)
-        inside = stack[-1][2]
+        inside, charged = stack[-1][2:]
+        made += 1
+        boilerplate = name not in ("html", "body") and made not in (spared or ()) and BOILERPLATE.search(named)
         says = BY_TAG.get(name, 0.0)
         if name == "header" and inside > 0:
             says = 0.0
-        if BOILERPLATE.search(named) or re.search(r"(?:^|\s)hidden(?:\s|$)|display:\s*none", attributes):
+        if boilerplate or re.search(r"(?:^|\s)hidden(?:\s|$)|display:\s*none", attributes):
             says = min(says, BY_NAME - max(0.0, inside))
         elif CONTENT.search(named):
             says = max(says, 1.5)
         elif says < 0:
             says -= max(0.0, inside)
-        made += 1
-        stack.append((name, made, inside + says))
+        if boilerplate:
+            charged += (made,)
+        elif name in ("article", "main"):
+            holders.update(charged)
+        stack.append((name, made, inside + says, charged))
     out = []
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
         if block.text:
             out.append(block)
+    if holders and spared is None:
+        half = sum(len(b.text) for b in out) / 2
+        spared = frozenset(h for h in holders if sum(len(b.text) for b in out if h in b.charged) >= half)
+        return text_blocks(source, spared) if spared else out
     return out
 
 

@@ -169,6 +169,18 @@ def test_main_text_of_an_invented_page():
     assert main_text.main_text(None) == main_text.main_text("") == "" and main_text.main_text("<p" * 5000) == ""
 
 
+
+def test_main_text_survives_open_tags_and_wrapper_names():
+    story = "The river rose by two metres overnight, and the old bridge was closed to all traffic. " * 3
+    article = f"<article><p>{story}</p></article>"
+    for before in ("<datalist><option value=x></datalist>", "<svg/>", "<div><button>Go</div>", "<div><object data=x></div>", "<button>"):
+        page = f"<body>{before}{article}<select><option>One</option></select><svg></svg><button>Send</button></body>"
+        assert main_text.main_text(page) == story.strip(), before
+    for wrapper in ("<body class='has-sidebar'>", "<body><div class='has-sidebar'>"):
+        assert main_text.main_text(wrapper + article + "<div class='sidebar'><p>More of our stories for you.</p></div>") == story.strip()
+    assert main_text.main_text(f"<body><div><button><div>Go</div> now</button></div>{article}") == story.strip()
+
+
 def test_minimum_cut_against_all_cuts():
     rng = random.Random(2)
     for _ in range(60):
