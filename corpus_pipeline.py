@@ -32,7 +32,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or thinned until the sources have their target weights."""
-    return mixing.mix(docs)
+    return mixing.mix(docs, numbered=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -108,12 +108,15 @@ def mixture_report(docs: DataFrame) -> DataFrame:
                     (F.col("size") * copies(F.col("doc_id"), F.col("rate"), F.col("seed"))).alias("taken")))
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as its source's rate asks, all columns kept."""
+def mix(docs: DataFrame, numbered: bool = False) -> DataFrame:
+    """The mixed documents: each row of ``docs`` as often as its source's rate asks, all columns kept.
+
+    If ``numbered``, a column ``copy`` counts a row's repeats from 0.
+    """
     folder = run_folder(docs.sparkSession, "mixture")
     plan = (mixing_plan(_sizes(docs, folder), folder)
             .select(F.struct("source", "rate", "seed").alias("_mix")))
     times = copies(docs["doc_id"], F.col("_mix.rate"), F.col("_mix.seed"))
     return (docs.join(plan, docs["source"].eqNullSafe(F.col("_mix.source")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times)))
-            .select(*(docs[c] for c in docs.columns)))
+            .withColumn("_copy", F.explode(F.transform(F.array_repeat(F.lit(0), times), lambda _, i: i)))
+            .select(*(docs[c] for c in docs.columns if not numbered or c != "copy"), *([F.col("_copy").alias("copy")] if numbered else [])))

@@ -2,10 +2,10 @@
 
 Encoding merges neighbouring symbols best piece first from an agenda.  Each
 merge that comes up is skipped when a hash of the seed, the word, its
-variant, the place and the piece falls below ``dropout``; a skipped merge is
-gone for good.  The same seed gives the same segmentation on every run, other
-seeds and the other ``VARIANTS`` of a word give others, and all of them decode
-to the text they came from.
+occurrence, the place and the piece falls below ``dropout``; a skipped merge is
+gone for good.  An occurrence is a word's place in one copy of one document, so
+each varies on its own.  The same seed gives the same segmentation on every
+run, and all segmentations decode to the text they came from.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ from pista.llm.text import tokenizer_file
 MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Segmentations of one word that a seed gives; its occurrences take turns.
-VARIANTS = 2
-#: Words whose segmentation a task remembers, and the longest such word.
-REMEMBERED, LONGEST = 400_000, 64
+#: The longest word that is merged side by side with others.
+LONGEST = 64
 #: Words that are merged side by side.
 BULK = 4096
 #: Number of the first symbol that is no piece, and of what stands behind a word's end.
@@ -80,7 +78,6 @@ class Pieces:
         self.parts = re.compile((f"\n|{MARK}*[^{MARK}\n]+|{MARK}+" if self.by_line else word) if self.by_word else "(?s:.+)")
         #: A mark that stands in the text itself is spelled in bytes, so that it does not come back as a space.
         self.mark = np.array([self.bytes[b] for b in MARK.encode()], np.int32).tobytes()
-        self.known: list[dict[str, bytes]] = [{"": self.mark} for _ in range(VARIANTS)]
 
     def _number(self, text: str) -> int:
         """The number of a symbol; -1 if no merge gives it."""
@@ -94,19 +91,19 @@ class Pieces:
 
     def segment(self, word: str, variant: int = 0) -> list[int]:
         """Piece ids of a word, its mark included.  A character outside the vocabulary becomes its bytes."""
-        return np.frombuffer(self._segment([word], variant)[0], np.int32).tolist()
+        return np.frombuffer(self._segment([word], [variant])[0], np.int32).tolist()
 
-    def _segment(self, words: list[str], variant: int) -> list[bytes]:
-        """Packed piece ids of many words."""
+    def _segment(self, words: list[str], variants: list[int]) -> list[bytes]:
+        """Packed piece ids of many words, each in its own variant."""
         out = [b""] * len(words)
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
         short = bisect.bisect_right(order, LONGEST, key=lambda i: len(words[i]))
         for a in range(0, short, BULK):
             part = order[a:min(a + BULK, short)]
-            for i, ids in zip(part, self._merge([words[i] for i in part], variant)):
+            for i, ids in zip(part, self._merge([words[i] for i in part], [variants[i] for i in part])):
                 out[i] = ids
         for i in order[short:]:
-            symbols = self._merge_long(list(words[i]), self._key(words[i], variant))
+            symbols = self._merge_long(list(words[i]), self._key(words[i], variants[i]))
             out[i] = np.array([k for s in symbols for k in self._spelled(s)], np.int32).tobytes()
         return out
 
@@ -120,7 +117,7 @@ class Pieces:
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, self.merged[at], NEVER)
 
-    def _merge(self, words: list[str], variant: int) -> list[bytes]:
+    def _merge(self, words: list[str], variants: list[int]) -> list[bytes]:
         """Merge words of similar length side by side, one step of each word's agenda at a time.
 
         A word is a row of symbols; its agenda is a row with the rank of each neighbouring pair.
@@ -131,7 +128,7 @@ class Pieces:
         texts = np.array(words, f"<U{width + 1}").view(np.uint32).reshape(len(words), width + 1)
         symbols = np.where(columns < lengths[:, None], self.symbols[texts], END)
         agenda = self._ranks_of(symbols[:, :-1], symbols[:, 1:])
-        keys = np.array([self._key(w, variant) for w in words])
+        keys = np.array([self._key(w, v) for w, v in zip(words, variants)])
         done, rows = np.full_like(symbols, END), np.arange(len(words))
         while len(rows):
             at = agenda.argmin(axis=1)
@@ -196,27 +193,17 @@ class Pieces:
         return words
 
     def encode_all(self, texts: list[str], turns: list[int]) -> list[np.ndarray]:
-        """Piece ids of many texts.  A text's turn shifts which variant its first word takes."""
+        """Piece ids of many texts.  A text's turn, any 64-bit number, sets the variants that its words take."""
         split = [self._words(t) for t in texts]
-        passing = []
-        for v, known in enumerate(self.known):
-            if len(known) >= REMEMBERED:
-                known.clear()
-                known[""] = self.mark
-            new = list({w for words, turn in zip(split, turns) for w in words[(v - turn) % VARIANTS::VARIANTS] if w not in known})
-            known.update(zip(new, self._segment(new, v)))
-            passing.append([w for w in new if len(w) > LONGEST])
-        out = []
-        for words, turn in zip(split, turns):
-            ids = [b""] * len(words)
-            for v, known in enumerate(self.known):
-                a = (v - turn) % VARIANTS
-                ids[a::VARIANTS] = map(known.__getitem__, words[a::VARIANTS])
-            out.append(np.frombuffer(b"".join(ids), np.int32))
-        for known, long in zip(self.known, passing):
-            for w in long:
-                del known[w]
-        return out
+        words, variants = [], []
+        for own, turn in zip(split, turns):
+            words += own
+            mixed = (np.arange(len(own), dtype=np.uint64) + np.uint64(turn & (1 << 64) - 1)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x5851F42D4C957F2D)
+            variants += (mixed >> np.uint64(48)).tolist()
+        ids = [i if w else self.mark for w, i in zip(words, self._segment([w or MARK for w in words], variants))]
+        ends = np.cumsum([0, *map(len, split)]).tolist()
+        return [np.frombuffer(b"".join(ids[a:b]), np.int32) for a, b in zip(ends, ends[1:])]
 
     def encode(self, text: str, turn: int = 0) -> np.ndarray:
         """Piece ids of one text."""
@@ -232,7 +219,8 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: fl
     """``doc_id, token_ids, n_tokens, lossless`` for every document.
 
     ``lossless`` says that decoding the ids gave the text back.  A null or
-    empty text has no tokens.  The vocabulary is read where this is called and
+    empty text has no tokens.  A column ``copy`` tells repeats of a document
+    apart, which then get segmentations of their own.  The vocabulary is read where this is called and
     shipped to the tasks; it is a small file of fixed size.
     """
     with open(tokenizer_file(model_file, VOCABULARY), "rb") as f:
@@ -252,7 +240,8 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: fl
                                                  ["doc_id", "token_ids", "n_tokens", "lossless"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    turn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(VARIANTS)).cast("int")
+    copy = F.col("copy").cast("int") if "copy" in docs.columns else F.lit(0)
+    turn = F.xxhash64(F.col("doc_id"), copy, F.lit(seed))
     return (docs.select("doc_id", turn.alias("turn"), "text")
             .mapInArrow(encode, f"doc_id {id_type}, token_ids array<int>, n_tokens int, lossless boolean"))
 

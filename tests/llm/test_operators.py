@@ -72,8 +72,8 @@ def test_bulk_merging_against_one_word_at_a_time(model_bytes):
         """A string with an identity of its own, so that a skipped pair is known until a neighbour changes."""
 
     kept: list = []
-    for variant in range(pieces.VARIANTS):
-        assert [np.frombuffer(b, np.int32).tolist() for b in varied._segment(words, variant)] == [merged(w, variant) for w in words]
+    for variant in range(3):
+        assert [np.frombuffer(b, np.int32).tolist() for b in varied._segment(words, [variant] * len(words))] == [merged(w, variant) for w in words]
 
 
 def test_documents_encode_and_decode(spark):
@@ -85,6 +85,23 @@ def test_documents_encode_and_decode(spark):
     assert pieces.encode_documents(_docs(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_occurrences_and_copies_of_a_word_vary_on_their_own(spark, model_bytes):
+    ids = pieces.Pieces(model_bytes, 0.3).encode(" ".join(["international"] * 200))
+    text = pieces.Pieces(model_bytes)
+    words, word = set(), ()
+    for i in ids.tolist():
+        if text.texts[i].startswith(b" "):
+            words.add(word)
+            word = ()
+        word += (i,)
+    assert len(words) > 5
+    docs = _docs(spark, ["international understanding of neighbouring countries " * 20]).withColumn("copy", F.explode(F.array(*map(F.lit, range(3)))))
+    rows = pieces.encode_documents(docs).collect()
+    assert len({tuple(r.token_ids) for r in rows}) == 3 and all(r.lossless for r in rows)
+    mixed = mixing.mix(_docs(spark, ["a b c"] * 50), numbered=True)
+    assert mixed.groupBy("doc_id", "copy").count().filter("count > 1").count() == 0
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(1)
     words = [f"{a}{b}word" for a in "bdfgklm" for b in "aeiou"]
