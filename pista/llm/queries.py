@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pista.llm import language, main_text, mixing, neighbours, ngram_join, personal_data, pieces, toxicity
+from pista.llm import centroids, filter_audit, language, main_text, mixing, neighbours, ngram_join, personal_data, pieces, toxicity, vector_copies
 from pista.sources.tables import read_table
 
 
@@ -47,3 +47,18 @@ def join_similar(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.span_report(read_table(spark, folder, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def find_vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every vector has, and the group it belongs to."""
+    return vector_copies.near_copies(read_table(spark, folder, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each of their orders, by language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
