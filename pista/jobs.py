@@ -20,6 +20,7 @@ from pista.operators.keys import max_value
 from pista.sources import files, sinks
 from pista.sources.tables import empty_table, table_path
 from pista.streaming import boardings as stream
+from pista.streaming import ticket_loads
 from pista.specs import DESCRIBED, MASTER_ORDER, STORED, TABLES
 
 # Tables a whole load produces, described by the dictionary after it.
@@ -203,6 +204,15 @@ def load_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def stream_ticket_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the ticket files of the feed as a stream, each file one load; return the ticket table after the last."""
+    out = sinks.new_run_folder(spark, "stream_ticket_loads")
+    t = _t(spark, folder)
+    ticket_loads.run_ticket_loads(spark, table_path(folder, "hoja_carga"), t.ticket_aereo, t.pasajero, t.vuelo,
+                                  f"{out}/salida", f"{out}/checkpoint")
+    return ticket_loads.current_tickets(t.ticket_aereo, f"{out}/salida")
+
+
 # Master loads
 
 def _persist(out: str):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pista.functions import ci_key
-from pista.operators.keys import first_marks, max_value
+from pista.operators.keys import max_value
 from pista.operators.numbering import DEFAULT_BUCKET, consecutive_ids
 from pista.plans import tickets
 from pista.sources import feeds, sinks
@@ -49,26 +49,29 @@ def load_files(hoja_carga: DataFrame, current: DataFrame, pasajero: DataFrame, v
     keys = rows.select("_k").filter(F.col("_k").isNotNull()).distinct()
     known = persist(current.withColumn("_k", ci_key("pnr")).join(keys, "_k", "left_semi"), "conocidos")
 
-    r = tickets.checked_rows(rows, rows, pasajero, vuelo)
+    keyed = tickets.checked_rows(rows.filter(F.col("_k").isNotNull()), rows, pasajero, vuelo)
     in_file = (rows.filter(F.col("_k").isNotNull()).groupBy("archivo", "_k").agg(F.min("fila").alias("fila"))
                .select("archivo", "fila", F.lit(True).alias("_first")))
-    r = (r.join(in_file, ["archivo", "fila"], "left").withColumn("_first", F.coalesce("_first", F.lit(False)))
+    r = (keyed.join(in_file, ["archivo", "fila"], "left").withColumn("_first", F.coalesce("_first", F.lit(False)))
          .join(known.select("_k").distinct().withColumn("_stored", F.lit(True)), "_k", "left"))
-    valid = F.col("_first") & (F.size("_reasons") == 0)
+    r = persist(r, "revisado")
     # The first valid row of an unknown PNR creates its ticket; from then on the PNR is known.
-    r = first_marks(r, F.col("_k"), feeds.FILE_ORDER, where=valid & F.col("_stored").isNull(), name="_creates")
-    blank = F.col("estado_ticket").isNull() & ~F.col("_creates") & (F.col("_stored").isNotNull() | valid)
-    reasons = F.when(blank, F.array_append("_reasons", F.lit("estado_vacio"))).otherwise(F.col("_reasons"))
-    r = r.withColumn("motivos", F.when(F.col("pnr").isNull(), F.array(F.lit("pnr_vacio"))).when(F.col("_first"), F.array_sort(reasons)))
-    r = r.withColumn("accion", F.when(F.col("pnr").isNull(), "rechazado").when(~F.col("_first"), "repetido")
-                     .when(F.size("motivos") > 0, "rechazado").when(F.col("_creates"), "insertado").otherwise("actualizado"))
+    here = F.struct("archivo", "fila")
+    starts = (r.filter(F.col("_first") & F.col("_stored").isNull() & (F.size("_reasons") == 0))
+              .groupBy("_k").agg(F.min(here).alias("_start")))
+    r = r.join(starts, "_k", "left")
+    is_known = F.coalesce(F.col("_stored") | (here > F.col("_start")), F.lit(False))
+    blank = F.when(is_known & F.col("estado_ticket").isNull(), F.lit("estado_vacio"))
+    r = r.withColumn("motivos", F.when(F.col("_first"), F.array_sort(F.array_compact(F.array_append("_reasons", blank)))))
+    r = tickets.with_unkeyed(r.withColumn("accion", F.when(~F.col("_first"), "repetido").when(F.size("motivos") > 0, "rechazado")
+                                          .when(is_known, "actualizado").otherwise("insertado")), rows)
     r = persist(consecutive_ids(r, F.col("accion") == "insertado", feeds.FILE_ORDER, max_value(current, "id"), "_new_id", bucket_size), "validado")
 
     last = (r.filter(F.col("accion") == "actualizado").groupBy("_k")
             .agg(F.max(F.struct("archivo", "fila", F.col("_pid").alias("pasajero_id"), F.col("_vid").alias("vuelo_id"), "asiento", "estado_ticket"))
                  .alias("_last")))
     created = tickets.created_tickets(r.filter(F.col("accion") == "insertado"), load_time, "_k")
-    touched = known.select("_k", *tickets.TICKET_COLUMNS).join(last, "_k").unionByName(created.join(last, "_k", "left"))
+    touched = known.join(last, "_k").unionByName(created.join(last, "_k", "left"))
     updated = F.col("_last").isNotNull()
     changes = touched.select(*(F.when(updated, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED else F.col(c)
                                for c in tickets.TICKET_COLUMNS))
