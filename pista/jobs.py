@@ -469,13 +469,12 @@ def dictionary_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_boardings(spark: SparkSession, folder: str) -> DataFrame:
-    """Board the scans of ``folder`` as a stream to completion and return the boardings written."""
+    """Board the scans of ``folder`` as a stream to completion; write the audit rows; return the boardings."""
     out = sinks.new_run_folder(spark, "stream_boardings")
     t = _t(spark, folder)
-    first = max_value(t.embarque, "id")
-    stream.run_stream_boardings(spark, table_path(folder, "escaneo"), t.ticket_aereo, t.puerta, first,
-                                f"{out}/salida", f"{out}/checkpoint", boarding_load_time())
-    return stream.streamed_boardings(spark, f"{out}/salida")
+    stream.run_stream_boardings(spark, table_path(folder, "escaneo"), t.ticket_aereo, t.puerta, f"{out}/salida", f"{out}/checkpoint")
+    sinks.append_table(stream.streamed_audit(spark, f"{out}/salida"), f"{out}/tablas/log_cambios")
+    return stream.streamed_boardings(spark, f"{out}/salida", max_value(t.embarque, "id"))
 
 
 # Whole load and the jobs built on it

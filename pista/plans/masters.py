@@ -142,7 +142,7 @@ def insert_if_missing(feed: DataFrame, target: DataFrame, spec: TableSpec, paren
               .when(F.size("_reasons") > 0, F.lit("rechazado"))
               .otherwise(F.lit("insertado")))
     r = r.withColumn("accion", accion)
-    start = max(max_value(target, "id"), max_value(feed.select(lenient_int("id").alias("i")), "i"))
+    start = max(max_value(target, "id"), max_value(base, "_v_id"))
     r = consecutive_ids(r, (F.col("accion") == "insertado") & F.col("_v_id").isNull(), feeds.FILE_ORDER,
                         start, "_new_id", bucket_size)
     if persist is not None:

@@ -1,28 +1,26 @@
 """Boarding gate scans as they arrive, as a Structured Streaming job.
 
-Scans are read as a file stream; tickets and gates are static.  Each
-micro-batch is boarded by the same plan as bulk boarding, and the counter is
-carried over from the batches already committed:
-
-* every batch writes its boardings, its audit rows and finally its closing
-  counter into folders named by its ``batch_id``, overwriting them, so a
-  replayed batch rewrites the same rows instead of adding new ones;
-* the counter a batch starts from is the closing counter of the last earlier
-  batch, read from those small per-batch state files, so it survives a stop
-  and restart together with the stream's checkpoint.
-
-Scan files arrive in ``ord`` order (``ord`` is the arrival order); a scan's
+Scans are read as a file stream; tickets and gates are static.  The boarding
+counter goes by ``ord``, and scans may arrive in any order, so a batch can't
+number its own: a late scan would move the numbers of scans boarded before.
+Instead every batch writes its accepted scans and how many of them fall into
+each range of ``ord``.  Whoever reads the boardings gets them numbered: a
+range starts where the counts of the ranges before it end.
+
+Each batch writes into folders named by its ``batch_id``, overwriting them, so
+a replayed batch rewrites the same rows instead of adding new ones.  A scan's
 own ``ts`` stands in for the clock.  No watermark is set, so late scans are
 boarded when they come and nothing is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pista.operators.numbering import DEFAULT_BUCKET
 from pista.plans import boarding
+from pista.sources import sinks
 from pista.specs import TABLES
 
 SCAN_SCHEMA = TABLES["escaneo"].ddl
@@ -34,50 +32,47 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _closing_counter(spark: SparkSession, state_path: str, batch_id: int) -> int:
-    try:
-        state = spark.read.schema("contador bigint, batch_id bigint").parquet(state_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
-    row = state.filter(F.col("batch_id") < batch_id).agg(F.max_by("contador", "batch_id")).first()
-    return 0 if row is None or row[0] is None else int(row[0])
-
-
-def board_batch(batch: DataFrame, batch_id: int, ticket_aereo: DataFrame, puerta: DataFrame, first_id: int,
-                out: str, creado_en) -> None:
-    """Board one micro-batch idempotently; see the module docstring."""
-    spark = batch.sparkSession
-    base = _closing_counter(spark, f"{out}/estado", batch_id)
-    new = boarding.boardings_from_outcomes(batch, ticket_aereo, puerta, first_id + base, start=base)
-    new_path = f"{out}/embarques/batch_id={batch_id}"
-    new.write.mode("overwrite").parquet(new_path)
-    written = spark.read.parquet(new_path)
-    boarding.boarding_audit(written).write.mode("overwrite").parquet(f"{out}/auditoria/batch_id={batch_id}")
-    closing = written.agg(F.max("contador")).first()[0]
-    closing = base if closing is None else int(closing)
-    (spark.createDataFrame([(closing,)], "contador bigint")
-     .write.mode("overwrite").parquet(f"{out}/estado/batch_id={batch_id}"))
+def board_batch(batch: DataFrame, batch_id: int, ticket_aereo: DataFrame, puerta: DataFrame, out: str,
+                bucket_size: int = DEFAULT_BUCKET) -> None:
+    """Write one micro-batch's accepted scans and their count in each range of ``ord``."""
+    accepted = (boarding.scan_checks(batch, ticket_aereo, puerta).filter(F.col("motivo").isNull()).drop("motivo")
+                .withColumn("tramo", F.call_function("div", "ord", F.lit(bucket_size))))
+    written = sinks.write_table(accepted, f"{out}/aceptados/batch_id={batch_id}")
+    sinks.write_table(written.groupBy("tramo").agg(F.count(F.lit(1)).alias("n")), f"{out}/conteos/batch_id={batch_id}")
 
 
 def run_stream_boardings(spark: SparkSession, scans_path: str, ticket_aereo: DataFrame, puerta: DataFrame,
-                         first_id: int, out: str, checkpoint: str, creado_en,
-                         max_files_per_trigger: int | None = None) -> None:
+                         out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process every scan file available now, then stop; rerun to resume from the checkpoint."""
     reader = spark.readStream.schema(SCAN_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     scans = reader.parquet(exact_glob(scans_path))
     query = (scans.writeStream
-             .foreachBatch(lambda df, bid: board_batch(df, bid, ticket_aereo, puerta, first_id, out, creado_en))
+             .foreachBatch(lambda df, bid: board_batch(df, bid, ticket_aereo, puerta, out))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def streamed_boardings(spark: SparkSession, out: str) -> DataFrame:
-    """All boardings written by the stream so far, in the bulk result's columns."""
-    cols = ["id", "vuelo_id", "ticket_aereo_id", "puerta_id", "hora_embarque", "estado", "contador"]
-    return spark.read.parquet(f"{out}/embarques").select(*cols)
+def streamed_boardings(spark: SparkSession, out: str, first_id: int) -> DataFrame:
+    """All boardings so far, in the bulk result's columns: ids follow ``first_id``, and both id and counter go by ``ord``."""
+    before = Window.orderBy("tramo").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    ranges = (spark.read.parquet(f"{out}/conteos").groupBy("tramo").agg(F.sum("n").alias("n"))
+              .select("tramo", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("antes")))
+    counter = F.col("antes") + F.row_number().over(Window.partitionBy("tramo").orderBy("ord"))
+    return (spark.read.parquet(f"{out}/aceptados").join(ranges, "tramo").withColumn("contador", counter.cast("bigint"))
+            .select((F.lit(first_id) + F.col("contador")).cast("bigint").alias("id"), "vuelo_id", F.col("ticket_id").alias("ticket_aereo_id"),
+                    "puerta_id", F.col("ts").alias("hora_embarque"), F.lit(boarding.BOARDED).alias("estado"), "contador"))
+
+
+def streamed_audit(spark: SparkSession, out: str) -> DataFrame:
+    """One audit row for each boarding so far."""
+    return boarding.boarding_audit(streamed_boardings(spark, out, 0))
+
+
+def final_counter(spark: SparkSession, out: str) -> int:
+    """How many scans have been accepted."""
+    return int(spark.read.parquet(f"{out}/conteos").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])

@@ -1,4 +1,4 @@
-"""Boarding as a stream: stopped and restarted, it gives the same boardings as one bulk run."""
+"""Boarding as a stream: restarted and with late scans, it gives the same boardings as one bulk run."""
 
 from __future__ import annotations
 
@@ -29,16 +29,16 @@ def test_stream_restart_equals_bulk(spark):
         (scans.filter((F.col("ord") > lo) & (F.col("ord") <= up)).coalesce(1)
          .write.mode("append").parquet(incoming))
 
+    # The last third arrives before the middle.
     arrive(0)
-    arrive(1)
-    stream.run_stream_boardings(spark, incoming, t.ticket_aereo, t.puerta, first, out, checkpoint, None,
-                                max_files_per_trigger=1)
     arrive(2)
-    stream.run_stream_boardings(spark, incoming, t.ticket_aereo, t.puerta, first, out, checkpoint, None,
-                                max_files_per_trigger=1)
-    got = normalized([tuple(r) for r in stream.streamed_boardings(spark, out).collect()])
+    stream.run_stream_boardings(spark, incoming, t.ticket_aereo, t.puerta, out, checkpoint, max_files_per_trigger=1)
+    arrive(1)
+    stream.run_stream_boardings(spark, incoming, t.ticket_aereo, t.puerta, out, checkpoint, max_files_per_trigger=1)
+    got = normalized([tuple(r) for r in stream.streamed_boardings(spark, out, first).collect()])
     bulk = boarding.boardings_from_outcomes(scans, t.ticket_aereo, t.puerta, first)
     cols = ["id", "vuelo_id", "ticket_aereo_id", "puerta_id", "hora_embarque", "estado", "contador"]
     exp = normalized([tuple(r) for r in bulk.select(*cols).collect()])
-    assert len(spark.read.parquet(f"{out}/estado").collect()) == 3
+    assert spark.read.parquet(f"{out}/conteos").select("batch_id").distinct().count() == 3
     assert got == exp
+    assert stream.final_counter(spark, out) == len(exp) == stream.streamed_audit(spark, out).count()
