@@ -501,6 +501,15 @@ def load_feed_files(spark: SparkSession, folder: str, feed_paths: str | list[str
     return full_load.load_all_feeds(cells, _stored(spark, folder), f"{out}/carga").summary
 
 
+def feed_files_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the deliveries of ``archivo_carga`` into a folder, read them all into cell rows, and report unreadable files."""
+    out = sinks.new_run_folder(spark, "feed_files_cells")
+    landed = files.unpack_files(_t(spark, folder).archivo_carga, f"{out}/archivos")
+    books, broken = files.read_workbooks(spark, landed)
+    sinks.write_table(files.unreadable_files(spark, landed, broken), f"{out}/ilegibles")
+    return sinks.write_table(files.csv_feed_cells(spark, landed).unionByName(books), f"{out}/celdas")
+
+
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per table and action of the whole load (inserted, updated, ignored, rejected, repeat)."""
     return load_all_feeds(spark, folder)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pista.functions import ci_key, lenient_bool, lenient_int, parse_date, parse
 from pista.operators.keys import exists_in, first_marks, max_value
 from pista.operators.numbering import DEFAULT_BUCKET, consecutive_ids
 from pista.sources import feeds
+from pista.sources.sinks import side_by_side
 from pista.specs import MASTER_ORDER, NOW_DEFAULT, TABLES, TableSpec
 
 LOAD_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -196,6 +198,7 @@ def load_masters(hoja_carga: DataFrame, stored: dict[str, DataFrame], write=None
     ``stored`` maps table names to their stored frames.  ``write`` (name, result)
     persists a merged table and returns the frame children should read; it lets
     each parent be written once and read back before its children are checked.
+    Tables whose parents are all merged load side by side.
 
     With ``on_error="reject"`` bad rows are left out and reported.  With
     ``"abort"`` the phase is all or nothing: every table is evaluated against
@@ -204,19 +207,24 @@ def load_masters(hoja_carga: DataFrame, stored: dict[str, DataFrame], write=None
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
-    merged: dict[str, DataFrame] = {}
     results: dict[str, LoadResult] = {}
-    for name in MASTER_ORDER:
-        spec = TABLES[name]
-        parents = {fk.parent: merged.get(fk.parent, stored[fk.parent]) for fk in spec.foreign_keys}
+
+    def load(name: str) -> LoadResult:
+        parents = {fk.parent: results[fk.parent].table if fk.parent in results else stored[fk.parent] for fk in TABLES[name].foreign_keys}
         res = load_master(hoja_carga, name, stored[name], parents, load_time, bucket_size, persist)
         if on_error == "abort":
             if not res.rejects.isEmpty():
                 raise LoadAborted(name, res.rejects.count())
         elif write is not None:
             res = LoadResult(write(name, res), res.actions, res.rejects)
-        merged[name] = res.table
-        results[name] = res
+        return res
+
+    waiting = list(MASTER_ORDER)
+    while waiting:
+        ready = [name for name in waiting if not any(fk.parent in waiting for fk in TABLES[name].foreign_keys)]
+        results |= side_by_side({name: partial(load, name) for name in ready})
+        waiting = [name for name in waiting if name not in ready]
+    results = {name: results[name] for name in MASTER_ORDER}
     if on_error == "abort" and write is not None:
         results = {name: LoadResult(write(name, res), res.actions, res.rejects) for name, res in results.items()}
     return results

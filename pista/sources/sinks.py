@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +66,13 @@ def persister(out: str):
     return persist
 
 
+def side_by_side(jobs: dict[str, Callable]) -> dict:
+    """Run independent jobs at the same time, so that small ones don't leave the cluster waiting; results by name."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(SparkSession.active())(job)) for name, job in jobs.items()}
+        return {name: job.result() for name, job in running.items()}
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table."""
     df.write.mode("append").parquet(path)

@@ -6,16 +6,20 @@ or copied from the small test tables.
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import tempfile
 import zipfile
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import duckdb
 import pytest
 
 from airline_tables import data_dir
-from pista.sources.files import feed_cells_from_files, workbook_feed_cells
+from pista import jobs
+from pista.sources.files import feed_cells_from_files, read_workbooks, unreadable_files, workbook_feed_cells
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RNS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -108,9 +112,15 @@ def test_odd_workbook(spark):
             [("<v>2.5</v>", None, 3), None, ("<is><t>en línea</t></is>", "inlineStr", None),
              ("<v>0</v>", "b", None), ("<v>NA</v>", "str", None), None, "sobra"],
             [],
+            [None, ("<is><t xml:space=\"preserve\">  </t></is>", "inlineStr", None), " a\nb "],
+            [],
         ],
         "terminal": [["id", "nombre"], ["7", "Terminal 7"]],
     }, shared=[rich], styles=STYLES)
+    # Made-up files that only claim to be workbooks; they cost no other file its rows.
+    for name, content in (("roto_20240101_000000.xlsx", b"<html>caducada</html>"), ("nada_20240101_000000.xlsx", b"")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
     got = _cells(workbook_feed_cells(spark, folder))
     book = "libro_20240101_000000.xlsx"
     assert got == [
@@ -118,9 +128,45 @@ def test_odd_workbook(spark):
         (book, "pasajero", 1, ("1", "x", "Ana María", "True", "2024-01-01 00:00:00", "2024-01-01 12:00:00")),
         (book, "pasajero", 2, ("2.5", None, "en línea", "False", "NA", None)),
         (book, "pasajero", 3, (None, None, None, None, None, None)),
+        (book, "pasajero", 4, (None, "  ", " a\nb ", None, None, None)),
         (book, "terminal", 0, ("id", "nombre")),
         (book, "terminal", 1, ("7", "Terminal 7")),
     ]
+    unreadable = unreadable_files(spark, folder, read_workbooks(spark, folder)[1])
+    assert sorted(r.archivo for r in unreadable.collect()) == ["nada_20240101_000000.xlsx", "roto_20240101_000000.xlsx"]
+
+
+def _plain_rows(name: str, content: bytes):
+    """Rows of a delivery by the csv module and a plain walk over the sheet's XML."""
+    if name.endswith(".csv"):
+        rows = [r for r in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if r]
+        for i, row in enumerate(rows):
+            yield name, name.rsplit("_", 2)[0], i, tuple((row[k] or None) if k < len(row) else None for k in range(len(rows[0])))
+        return
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return
+    main = f"{{{NS}}}"
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        strings = ["".join(t.text or "" for t in s.iter(f"{main}t")) for s in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+        names = [s.get("name") for s in ElementTree.fromstring(book.read("xl/workbook.xml")).iter(f"{main}sheet")]
+        for n, sheet in enumerate(names, 1):
+            lines = {}
+            for row in ElementTree.fromstring(book.read(f"xl/worksheets/sheet{n}.xml")).iter(f"{main}row"):
+                for c in row:
+                    text = "".join(t.text or "" for t in c.iter() if t.tag in (f"{main}t", f"{main}v"))
+                    text = strings[int(text)] if c.get("t") == "s" else text
+                    if text:
+                        lines.setdefault(int(row.get("r")), {})["".join(filter(str.isalpha, c.get("r")))] = text
+            if lines:
+                width = len(lines[min(lines)])
+                for line in range(min(lines), max(lines) + 1):
+                    yield name, sheet, line - min(lines), tuple(lines.get(line, {}).get(_col(k)) for k in range(width))
+
+
+def test_deliveries_against_plain_readers(spark):
+    rows = duckdb.sql(f"SELECT archivo, contenido FROM '{data_dir('sf0.001')}/archivo_carga.parquet'").fetchall()
+    expected = sorted((r for name, content in rows for r in _plain_rows(name, content)), key=repr)
+    assert sorted(_cells(jobs.feed_files_cells(spark, data_dir("sf0.001"))), key=repr) == expected
 
 
 def test_csv_and_workbooks_together(spark):
