@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pista.plans import analytics, views
 from pista.plans import feeds as feed_jobs
-from pista.plans import boarding, dependents, dictionary, full_load, masters, quarantine, registration, tickets
+from pista.plans import (boarding, dependents, dictionary, full_load, masters, occupancy_store, quarantine, references, registration, tickets,
+                         versions)
 from pista.plans import sql_surface as sql_surface_plan
 from pista.operators.keys import max_value
 from pista.sources import files, sinks
 from pista.sources.tables import empty_table, table_path
 from pista.streaming import boardings as stream
-from pista.streaming import ticket_loads
+from pista.streaming import feed_profile, ticket_loads
 from pista.specs import DESCRIBED, MASTER_ORDER, STORED, TABLES
 
 # Tables a whole load produces, described by the dictionary after it.
@@ -122,6 +123,18 @@ def route_profitability_by_airline(spark: SparkSession, folder: str) -> DataFram
     return analytics.route_profitability_by_airline(t.vuelo, t.ticket_aereo)
 
 
+def route_load_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The route report as it stood on each day a directed route was flown."""
+    t = _t(spark, folder)
+    return analytics.route_load_trend(t.vuelo, t.ticket_aereo)
+
+
+def overlapping_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers booked on two flights at the same time, once per pair of flights."""
+    t = _t(spark, folder)
+    return analytics.overlapping_tickets(t.ticket_aereo, t.vuelo)
+
+
 def duplicate_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Stored flights that share a flight number and date."""
     return analytics.duplicate_flight_numbers(_t(spark, folder).vuelo)
@@ -450,6 +463,18 @@ def dict_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return dictionary.dict_foreign_keys(_described(spark, folder, STORED))
 
 
+def find_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References between the stored tables found in their values, with the rows that point nowhere."""
+    return references.find_references(_stored(spark, folder), _persist(sinks.new_run_folder(spark, "find_references")))
+
+
+def stream_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the feed's columns as its rows arrive; return the dictionary after the last."""
+    out = sinks.new_run_folder(spark, "stream_feed_profile")
+    feed_profile.run_feed_profile(spark, table_path(folder, "hoja_carga"), f"{out}/salida", f"{out}/checkpoint")
+    return feed_profile.feed_profile(spark, f"{out}/salida")
+
+
 def dict_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared primary and unique key with the count of rows that break it."""
     return dictionary.dict_keys(_described(spark, folder, STORED))
@@ -550,6 +575,33 @@ def load_then_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return views.flight_occupancy(t.vuelo, t.aerolinea, merged)
 
 
+def load_rerun_unchanged(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole load, then once more over its own output; return the tables that the second run changed.
+
+    Rows with an id or a known key change nothing.  Rows without either are added again.
+    """
+    out = sinks.new_run_folder(spark, "load_rerun")
+    feed = _t(spark, folder).hoja_carga
+    first = full_load.load_all_feeds(feed, _stored(spark, folder), f"{out}/primera").tables
+    second = full_load.load_all_feeds(feed, first, f"{out}/segunda").tables
+    return sinks.write_table(versions.changes(first, second), f"{out}/cambios")
+
+
+def occupancy_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the ticket feed, refresh the stored occupancy of the months concerned, and return the flights that changed."""
+    out = sinks.new_run_folder(spark, "occupancy_changes")
+    t = _t(spark, folder)
+    occupancy_store.write_months(occupancy_store.occupancy_by_month(t.vuelo, t.ticket_aereo), f"{out}/ocupacion")
+    m = tickets.merge_tickets(t.hoja_carga, t.ticket_aereo, t.pasajero, t.vuelo, persist=_persist(out))
+    merged = sinks.write_table(m.table, f"{out}/tablas/ticket_aereo")
+    moved = sinks.write_table(occupancy_store.moved_tickets(t.ticket_aereo, merged, m.id_map), f"{out}/movidos")
+    changed = sinks.write_table(occupancy_store.occupancy_changes(t.vuelo, t.ticket_aereo, moved), f"{out}/cambios")
+    months = changed.select("mes").distinct()
+    flights = t.vuelo.join(months, F.trunc("fecha", "month") == F.col("mes"), "left_semi")
+    occupancy_store.write_months(occupancy_store.occupancy_by_month(flights, merged), f"{out}/ocupacion")
+    return changed
+
+
 def quarantine_broken_references(spark: SparkSession, folder: str) -> DataFrame:
     """Split the stored tables by whether their references hold; return the refused rows."""
     return quarantine.quarantine(_stored(spark, folder), sinks.new_run_folder(spark, "quarantine"))

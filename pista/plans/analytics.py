@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pista.functions import band, ci_key, full_name, percent_hundredths, percent_round
@@ -96,21 +96,66 @@ def _route_flights(vuelo: DataFrame, ticket_aereo: DataFrame, as_of: dt.date, di
     since = F.date_sub(F.lit(as_of), dias)
     recent = vuelo.filter(F.col("fecha") >= since).select(
         "id", "aeropuerto_origen_id", "aeropuerto_destino_id", "aerolinea_id", "capacidad_pasajeros")
-    counts = tickets_per_flight(ticket_aereo).withColumnRenamed("vuelo_id", "_vid")
+    # Only tickets of recent flights are counted.
+    counts = tickets_per_flight(ticket_aereo.join(recent.select(F.col("id").alias("vuelo_id")), "vuelo_id", "left_semi")).withColumnRenamed("vuelo_id", "_vid")
     return (recent.join(counts, F.col("id") == F.col("_vid"), "left")
             .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")))
 
 
+def _route_figures() -> list:
+    """The report's columns from ``total_vuelos``, ``total_pasajeros`` and the capacity ``_cap``."""
+    h = F.coalesce(percent_hundredths("total_pasajeros", "_cap"), F.lit(0))
+    return [F.col("total_vuelos").cast("bigint").alias("total_vuelos"),
+            percent_round("total_pasajeros", "_cap", zero_when_undefined=True).alias("promedio_ocupacion"),
+            F.col("total_pasajeros").cast("bigint").alias("total_pasajeros"),
+            band([(b, h >= lo) for b, lo in ROUTE_BANDS], "NO_RENTABLE").alias("rentabilidad")]
+
+
 def _route_result(f: DataFrame, capacity, by=ROUTE) -> DataFrame:
     g = f.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_vuelos"), F.sum("n").alias("total_pasajeros"),
         F.sum(capacity).alias("_cap"))
-    h = F.coalesce(percent_hundredths("total_pasajeros", "_cap"), F.lit(0))
-    return g.select(
-        *by, F.col("total_vuelos").cast("bigint").alias("total_vuelos"),
-        percent_round("total_pasajeros", "_cap", zero_when_undefined=True).alias("promedio_ocupacion"),
-        F.col("total_pasajeros").cast("bigint").alias("total_pasajeros"),
-        band([(b, h >= lo) for b, lo in ROUTE_BANDS], "NO_RENTABLE").alias("rentabilidad"))
+    return g.select(*by, *_route_figures())
+
+
+def route_load_trend(vuelo: DataFrame, ticket_aereo: DataFrame, dias: int = 30) -> DataFrame:
+    """The route report as it stood on each day a directed route was flown, over that day and the ``dias`` before.
+
+    Flights shrink to one row per route and day first, so a route's window
+    never holds more than its days.
+    """
+    counts = tickets_per_flight(ticket_aereo).withColumnRenamed("vuelo_id", "_vid")
+    daily = (vuelo.select("id", *ROUTE, "fecha", "capacidad_pasajeros").join(counts, F.col("id") == F.col("_vid"), "left")
+             .groupBy(*ROUTE, "fecha").agg(F.count(F.lit(1)).alias("_f"), F.sum(F.coalesce("n", F.lit(0))).alias("_t"),
+                                           F.sum(F.col("capacidad_pasajeros").cast("bigint")).alias("_c")))
+    span = Window.partitionBy(*ROUTE).orderBy(F.unix_date("fecha")).rangeBetween(-dias, 0)
+    sums = daily.select(*ROUTE, "fecha", F.sum("_f").over(span).alias("total_vuelos"), F.sum("_t").over(span).alias("total_pasajeros"),
+                        F.sum("_c").over(span).alias("_cap"))
+    return sums.select(*ROUTE, "fecha", *_route_figures())
+
+
+NOT_FLYING = ("CANCELADO", "REEMBOLSADO")
+
+
+def overlapping_tickets(ticket_aereo: DataFrame, vuelo: DataFrame) -> DataFrame:
+    """Passengers with tickets on two flights that are in the air at the same time, once per pair of flights.
+
+    Cancelled and refunded tickets don't count.  Flights meet by passenger and
+    day, in the first day that both touch, so even a passenger with very many
+    flights never has them all compared with each other.
+    """
+    out = F.coalesce(ci_key("estado_ticket").isin(*(ci_key(F.lit(s)) for s in NOT_FLYING)), F.lit(False))
+    held = ticket_aereo.filter(~out).groupBy("pasajero_id", "vuelo_id").agg(F.count(F.lit(1)).alias("tickets"))
+    start, end = F.col("hora_salida_programada"), F.col("llegada_programada")
+    times = vuelo.select(F.col("id").alias("vuelo_id"), start.alias("sale"), end.alias("llega"),
+                         F.to_date(F.least(start, end)).alias("desde"), F.to_date(F.greatest(start, end)).alias("hasta"))
+    days = held.join(times, "vuelo_id").withColumn("dia", F.explode(F.sequence("desde", "hasta")))
+    a, b = (days.select("pasajero_id", "dia", *(F.col(c).alias(f"{c}_{x}") for c in ("vuelo_id", "tickets", "sale", "llega", "desde"))) for x in "ab")
+    pairs = a.join(b, ["pasajero_id", "dia"]).filter(
+        (F.col("vuelo_id_a") < F.col("vuelo_id_b")) & (F.col("sale_a") < F.col("llega_b")) & (F.col("sale_b") < F.col("llega_a"))
+        & (F.col("dia") == F.greatest("desde_a", "desde_b")))
+    return pairs.select("pasajero_id", F.col("vuelo_id_a").alias("vuelo_a"), F.col("vuelo_id_b").alias("vuelo_b"),
+                        F.col("tickets_a").cast("bigint"), F.col("tickets_b").cast("bigint"))
 
 
 def route_profitability(vuelo: DataFrame, ticket_aereo: DataFrame, as_of: dt.date = dt.date(2024, 12, 31),
@@ -232,3 +277,24 @@ SELECT t.id AS ticket_id, t.pnr, t.pasajero_id, t.vuelo_id, p.id IS NULL AS sin_
 FROM ticket_aereo t LEFT JOIN pasajero p ON t.pasajero_id = p.id LEFT JOIN vuelo v ON t.vuelo_id = v.id
 WHERE p.id IS NULL OR v.id IS NULL
 """
+
+ROUTE_LOAD_TREND_SQL = f"""
+WITH t AS (SELECT vuelo_id, COUNT(*) AS n FROM ticket_aereo GROUP BY 1),
+f AS (SELECT v.*, COALESCE(t.n, 0) AS n FROM vuelo v LEFT JOIN t ON t.vuelo_id = v.id),
+d AS (SELECT DISTINCT aeropuerto_origen_id, aeropuerto_destino_id, fecha FROM vuelo),
+s AS (SELECT d.aeropuerto_origen_id, d.aeropuerto_destino_id, d.fecha, COUNT(*) AS v, SUM(f.n) AS p, SUM(f.capacidad_pasajeros) AS c
+      FROM d JOIN f ON f.aeropuerto_origen_id = d.aeropuerto_origen_id AND f.aeropuerto_destino_id = d.aeropuerto_destino_id
+                   AND f.fecha BETWEEN d.fecha - INTERVAL 30 DAY AND d.fecha GROUP BY 1, 2, 3),
+r AS (SELECT *, {pct_sql('p', 'c', True)} AS o FROM s)
+SELECT aeropuerto_origen_id, aeropuerto_destino_id, fecha, v, o, CAST(p AS BIGINT),
+       CASE WHEN o >= 80 THEN 'ALTA' WHEN o >= 60 THEN 'MEDIA' WHEN o >= 40 THEN 'BAJA' ELSE 'NO_RENTABLE' END
+FROM r
+"""
+
+OVERLAPPING_TICKETS_SQL = f"""
+WITH h AS (SELECT t.pasajero_id, t.vuelo_id, COUNT(*) AS n, v.hora_salida_programada AS sale, v.llegada_programada AS llega
+           FROM ticket_aereo t JOIN vuelo v ON v.id = t.vuelo_id
+           WHERE COALESCE({key_sql('t.estado_ticket')}, '') NOT IN ('cancelado', 'reembolsado') GROUP BY ALL)
+SELECT a.pasajero_id, a.vuelo_id, b.vuelo_id, a.n, b.n
+FROM h a JOIN h b ON a.pasajero_id = b.pasajero_id AND a.vuelo_id < b.vuelo_id AND a.sale < b.llega AND b.sale < a.llega
+"""

@@ -4,7 +4,8 @@ import pytest
 
 from airline_tables import same_rows
 from pista import jobs
-from pista.plans import analytics, boarding, dictionary, feeds, masters, quarantine, registration, tickets, views
+from pista.plans import analytics, boarding, dictionary, feeds, masters, occupancy_store, quarantine, references, registration, tickets, views
+from pista.streaming import feed_profile
 
 CASES = {
     "top_occupancy": views.TOP_OCCUPANCY_SQL,
@@ -44,6 +45,11 @@ CASES = {
     "boarding_audit_entries": boarding.BOARDING_AUDIT_ENTRIES_SQL,
     "register_flights": registration.REGISTER_FLIGHTS_SQL,
     "registration_audit_entries": registration.REGISTRATION_AUDIT_ENTRIES_SQL,
+    "route_load_trend": analytics.ROUTE_LOAD_TREND_SQL,
+    "overlapping_tickets": analytics.OVERLAPPING_TICKETS_SQL,
+    "find_references": references.FIND_REFERENCES_SQL,
+    "stream_feed_profile": feed_profile.STREAM_FEED_PROFILE_SQL,
+    "occupancy_changes": occupancy_store.OCCUPANCY_CHANGES_SQL,
     "dict_columns": dictionary.DICT_COLUMNS_SQL,
     "dictionary_export": dictionary.DICT_COLUMNS_SQL,
     "dict_foreign_keys": dictionary.DICT_FOREIGN_KEYS_SQL,
