@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the documents."""
-    return pieces.encode_documents(docs)
+    return pieces.encode_documents(docs, copy="copy")
 
 
 STAGES = [

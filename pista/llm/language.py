@@ -8,7 +8,6 @@ texts in numpy, a bounded number of characters at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,6 @@ LEARNED_TEXTS = 40_000
 SLAB = 1 << 19
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Texts in slabs: owners and pieces.  Pieces overlap so that each n-gram of a text lies in exactly one."""
@@ -124,7 +121,7 @@ def predict_languages(docs: DataFrame, langs: list[str], table: np.ndarray) -> D
                     np.add.at(total[:, k], owners, run[bounds[1::2]] - run[bounds[0::2]])
                 np.add.at(grams, owners, (bounds[1::2] - bounds[0::2]) * len(cells))
             best = total.argmax(1) if langs else np.zeros(len(texts), int)
-            known = [bool(langs and t and LETTER.search(t)) for t in texts]
+            known = [bool(langs and t and any(map(str.isalpha, t))) for t in texts]
             gap = np.exp((total - total.max(1, keepdims=True, initial=-np.inf)) * (np.minimum(grams, 100) / np.maximum(grams, 1))[:, None])
             score = 1 / np.maximum(gap.sum(1), 1)
             yield pa.RecordBatch.from_arrays(

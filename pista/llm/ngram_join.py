@@ -27,7 +27,9 @@ SHINGLE = 5
 #: Two documents link when 100 times their overlap is at least this many times their union.
 PERCENT = 75
 #: Bytes of text whose n-grams are sent off together.
-SLAB = 3_000_000
+SLAB = 1_000_000
+#: Bytes of text whose n-grams one column block should hold at most, and the fewest blocks (as a power of 2).
+COLUMN_TEXT, LEAST_BITS = 1 << 27, 9
 #: N-grams of the documents that one task compares.
 BLOCK = 1_500_000
 
@@ -246,7 +248,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram-join")
-    parts = 1 << max(9, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    parts = 1 << max(LEAST_BITS, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length(), (size // COLUMN_TEXT).bit_length())
     sent = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(lambda b: _send(b, parts), SENT)
     shared = sent.groupBy("part").applyInArrow(_keep_shared, SENT)
     rows = stored(shared.groupBy("batch").applyInArrow(_gather, ROWS_DDL), f"{folder}/rows")

@@ -215,12 +215,13 @@ class Pieces:
         return b"".join([texts[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: float = DROPOUT, seed: int = 0,
+                     copy: str | None = None) -> DataFrame:
     """``doc_id, token_ids, n_tokens, lossless`` for every document.
 
     ``lossless`` says that decoding the ids gave the text back.  A null or
-    empty text has no tokens.  A column ``copy`` tells repeats of a document
-    apart, which then get segmentations of their own.  The vocabulary is read where this is called and
+    empty text has no tokens.  The integer column that ``copy`` names tells
+    repeats of a document apart, which then get segmentations of their own.  The vocabulary is read where this is called and
     shipped to the tasks; it is a small file of fixed size.
     """
     with open(tokenizer_file(model_file, VOCABULARY), "rb") as f:
@@ -240,8 +241,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, dropout: fl
                                                  ["doc_id", "token_ids", "n_tokens", "lossless"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    copy = F.col("copy").cast("int") if "copy" in docs.columns else F.lit(0)
-    turn = F.xxhash64(F.col("doc_id"), copy, F.lit(seed))
+    turn = F.xxhash64(F.col("doc_id"), F.lit(0) if copy is None else F.col(copy).cast("int"), F.lit(seed))
     return (docs.select("doc_id", turn.alias("turn"), "text")
             .mapInArrow(encode, f"doc_id {id_type}, token_ids array<int>, n_tokens int, lossless boolean"))
 

@@ -96,7 +96,8 @@ def test_occurrences_and_copies_of_a_word_vary_on_their_own(spark, model_bytes):
         word += (i,)
     assert len(words) > 5
     docs = _docs(spark, ["international understanding of neighbouring countries " * 20]).withColumn("copy", F.explode(F.array(*map(F.lit, range(3)))))
-    rows = pieces.encode_documents(docs).collect()
+    rows = pieces.encode_documents(docs, copy="copy").collect()
+    assert pieces.encode_documents(docs.withColumn("copy", F.lit("text"))).count() == 3
     assert len({tuple(r.token_ids) for r in rows}) == 3 and all(r.lossless for r in rows)
     mixed = mixing.mix(_docs(spark, ["a b c"] * 50), numbered=True)
     assert mixed.groupBy("doc_id", "copy").count().filter("count > 1").count() == 0
