@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|[^<]+|<", re.S)
+LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 #: Elements whose content is no text of the page.
-UNSHOWN = frozenset("script style template noscript textarea title iframe svg math object select option button".split())
+UNSHOWN = frozenset("script style template noscript textarea title iframe svg annotation annotation-xml object select option button".split())
 #: Of these, the ones that hold no tags and run to the page's end if they aren't closed.
 RAW = frozenset("script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var br img wbr input".split())
+                   "small span strike strong sub sup time tt u var br img wbr input "
+                   "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle".split())
 #: A start tag of the first closes an open element of the second.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -36,7 +38,10 @@ BY_TAG = {"article": 4.0, "main": 3.0, "nav": -6.0, "footer": -6.0, "aside": -6.
           "header": -5.0}
 BOILERPLATE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|"
                          r"subscri\w*|comments?|replies|disqus|side-?bar|menu|nav\w*|breadcrumbs?|footer|header|masthead|"
-                         r"related|recommended|share|sharing|social|pagination|pager|login|search|widget|copyright|legal)(?=$|[\s_-])", re.I)
+                         r"pagination|pager|login|widget|copyright|"
+                         # These also name subjects, as in legal-news, so only the end of a name or a word for page furniture may follow.
+                         r"(?:related|recommended|share|sharing|social|search|legal)(?=$|\s|[_-]+(?:links?|buttons?|icons?|bar|box|form|"
+                         r"posts?|articles?|stories|list|items?|media|notice|text|area|wrapper|container|\d+)(?:$|[\s_-])))(?=$|[\s_-])", re.I)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?=$|[\s_-])", re.I)
 BY_NAME = -7.0
 #: Strength of the edges between neighbouring blocks and between blocks of one parent.
@@ -109,22 +114,25 @@ def text_blocks(source: str, spared: frozenset[int] | None = None) -> list[Block
             continue
         closing, attributes = m[1] or m[4], m[3] or m[6] or ""
         if name == "a":
-            links = 0 if closing else 1
+            links = len(stack) if not closing and LINK.search(attributes) else 0
         if name == "br" and current is not None:
             current.parts.append(" ")
         if name in INLINE and name not in UNSHOWN:
             if name != "span" or closing or not BOILERPLATE.search(attributes):
                 continue
+        if name in UNSHOWN:
+            # The text around it is one block.
+            if not closing and (name in RAW or not attributes.endswith("/")):
+                at = _end_of_unshown(source, at, name, stack[-1][0])
+            continue
         current = None
         if closing:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == name:
                     del stack[k:]
                     break
-            continue
-        if name in UNSHOWN:
-            if name in RAW or not attributes.endswith("/"):
-                at = _end_of_unshown(source, at, name, stack[-1][0])
+            # A link without an end tag ends with the element around it.
+            links = links if links <= len(stack) else 0
             continue
         if name in VOID:
             continue

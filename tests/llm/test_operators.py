@@ -199,6 +199,24 @@ def test_main_text_survives_open_tags_and_wrapper_names():
     assert main_text.main_text(f"<body><div><button><div>Go</div> now</button></div>{article}") == story.strip()
 
 
+def test_main_text_keeps_paragraphs_whole():
+    story = "The river rose by two metres overnight, and the old bridge was closed to all traffic. " * 3
+    for inside in ("<script>x()</script>", "<svg><path/></svg>", "<style>p{}</style>", "<button>Go</button>"):
+        assert main_text.main_text(f"<article><p>{story}Hello {inside} world.</p></article>") == f"{story}Hello world.", inside
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn></math>"
+    assert main_text.main_text(f"<article><p>{story}Let {formula} hold.</p></article>") == f"{story}Let x=2 hold."
+
+
+def test_main_text_of_pages_without_an_article_element():
+    story = "The river rose by two metres overnight, and the old bridge was closed to all traffic. " * 3
+    for name in ("class='legal-news'", "id='social-policy'", "class='search-and-rescue'"):
+        assert main_text.main_text(f"<div {name}><p>{story}</p></div>") == story.strip(), name
+    for name in ("class='social-links'", "class='legal'", "id='related-posts'", "class='share'"):
+        assert main_text.main_text(f"<div><p>{story}</p></div><div {name}><p>{story}</p></div>") == story.strip(), name
+    for anchor in ("<a name=top>", "<div><a href=/>Home</div>"):
+        assert story.strip() in main_text.main_text(f"{anchor}<div><p>{story}</p></div>"), anchor
+
+
 def test_minimum_cut_against_all_cuts():
     rng = random.Random(2)
     for _ in range(60):
