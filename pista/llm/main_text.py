@@ -62,31 +62,41 @@ class Block:
     charged: tuple[int, ...] = ()
 
 
-def _end_of_unshown(source: str, at: int, name: str, parent: str) -> int:
-    """Where an element whose start tag ends at ``at`` ends: behind its end tag, or before the next tag if it has none.
+def _matching_ends(source: str, name: str) -> dict[int, int]:
+    """Where each element of this name that has an end tag ends, by where it starts."""
+    ends, opened = {}, []
+    for m in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>?", re.I).finditer(source):
+        if not m[1]:
+            if name in ("option", "button"):
+                # The next one's start ends it.
+                opened.clear()
+            if not m[0].endswith("/>"):
+                opened.append(m.start())
+        elif opened:
+            ends[opened.pop()] = m.end()
+    return ends
 
-    An end tag behind the parent's, or for an option or button behind the next
-    one's start, is another element's.
+
+def _end_of_unshown(source: str, start: int, at: int, name: str, parent: str, known: dict[str, dict[int, int]]) -> int:
+    """Where an element with a start tag from ``start`` to ``at`` ends: behind its end tag, or before the next tag if it has none.
+
+    An end tag behind the parent's is another element's.  ``known`` keeps the
+    ends by name, so that many open elements don't each search the page.
     """
     if name in RAW:
         end = re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I).search(source, at)
         return end.end() if end else len(source)
-    names = "|".join(re.escape(n) for n in (name, parent) if n)
-    own, others = 1, 0
-    for m in re.compile(rf"<(/?)({names})(?=[\s/>])[^>]*>?", re.I).finditer(source, at):
-        step = -1 if m[1] else 0 if m[0].endswith("/>") else 1
-        if m[2].lower() == name:
-            if step > 0 and name in ("option", "button"):
-                break
-            own += step
-            if not own:
-                return m.end()
-        else:
-            others += step
+    if name not in known:
+        known[name] = _matching_ends(source, name)
+    end, others = known[name].get(start), 0
+    if end and parent:
+        for m in re.compile(rf"<(/?){re.escape(parent)}(?=[\s/>])[^>]*>?", re.I).finditer(source, at, end):
+            others += -1 if m[1] else 0 if m[0].endswith("/>") else 1
             if others < 0:
+                end = None
                 break
     following = source.find("<", at)
-    return following if following >= 0 else len(source)
+    return end or (following if following >= 0 else len(source))
 
 
 def text_blocks(source: str, spared: frozenset[int] | None = None) -> list[Block]:
@@ -99,6 +109,7 @@ def text_blocks(source: str, spared: frozenset[int] | None = None) -> list[Block
     blocks: list[Block] = []
     stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, 0.0, ())]
     holders: set[int] = set()
+    ends: dict[str, dict[int, int]] = {}
     made, links, at, current = 0, 0, 0, None
     while at < len(source):
         m = TOKEN.match(source, at)
@@ -123,7 +134,7 @@ def text_blocks(source: str, spared: frozenset[int] | None = None) -> list[Block
         if name in UNSHOWN:
             # The text around it is one block.
             if not closing and (name in RAW or not attributes.endswith("/")):
-                at = _end_of_unshown(source, at, name, stack[-1][0])
+                at = _end_of_unshown(source, m.start(), at, name, stack[-1][0], ends)
             continue
         current = None
         if closing:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -217,6 +218,14 @@ def test_main_text_of_pages_without_an_article_element():
         assert story.strip() in main_text.main_text(f"{anchor}<div><p>{story}</p></div>"), anchor
 
 
+def test_main_text_reads_many_open_elements_in_proportion():
+    story = "The river rose by two metres overnight, and the old bridge was closed to all traffic. " * 3
+    began = time.perf_counter()
+    for tag in ("<iframe>", "<svg>", "<button>", "<div><object>"):
+        assert main_text.main_text(f"{tag * 20_000}<article><p>{story}</p></article>") == story.strip(), tag
+    assert time.perf_counter() - began < 20
+
+
 def test_minimum_cut_against_all_cuts():
     rng = random.Random(2)
     for _ in range(60):
