@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
@@ -135,11 +136,62 @@ def test_toxicity_reads_whole_words_phrases_and_unspaced_scripts(spark):
     assert _toxicity_of(spark, "".join(han[:10]) + "龍龜", "".join(han[:12]), ["".join(han[i:i + 8]) for i in range(50)]) == 1
 
 
-def test_toxicity_keeps_every_expression(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "COMMON", 5)
+def test_toxicity_finds_a_word_in_plain_text(spark):
     assert _toxicity_of(spark, "grobian", "flower", [f"{a}{b}word" for a in "bdfgklm" for b in "aeiou"]) == 1
 
 
+def test_surroundings_and_differences_against_brute_force(spark):
+    rng = random.Random(7)
+    texts = [(" ".join(rng.choices("abcdefgh", [9, 7, 5, 3, 2, 2, 1, 1 + 5 * (i % 3 == 0)], k=rng.randint(0, 12))), int(i % 3 == 0)) for i in range(60)]
+    texts += [texts[3]] * 5 + [(None, 1), ("", 0)]
+    around, documents = ({(k, c): {} for k in (1, 2) for c in (0, 1)} for _ in range(2))
+    for i, (text, toxic) in enumerate(texts):
+        words = ["<", *(text or "").split(), ">"]
+        for size in (1, 2):
+            for at in range(1, len(words) - size):
+                key = tuple(words[at:at + size])
+                around[size, toxic].setdefault(key, set()).add((words[at - 1], words[at + size]))
+                documents[size, toxic].setdefault(key, set()).add(i)
+    hashed = {}
+    for size in (1, 2):
+        for key in around[size, 0].keys() | around[size, 1].keys():
+            words = toxicity.word_hashes(" ".join(key))
+            count = [min(len(around[size, c].get(key, ())), len(documents[size, c].get(key, ()))) for c in (1, 0)]
+            hashed[int((words if size == 1 else toxicity.pair_hashes(words)).view("int64")[0])] = (key, *count)
+    counts = toxicity.count_surroundings(spark.createDataFrame(texts, "text string, toxic int"))
+    assert {r.key: (r.last != 0, r.t, r.o) for r in counts.collect()} == {k: (len(v[0]) == 2, *v[1:]) for k, v in hashed.items()}
+
+    model = toxicity.learn_model(counts)
+    learned = dict(zip(model.keys.tolist(), model.ratios[:, 0]))
+    likelier, unknown, known = {}, 0, set()
+    for size in (1, 2):
+        level = {k: v for k, v in hashed.items() if len(v[0]) == size}
+        total = [sum(v[c] for v in level.values()) for c in (1, 2)]
+        freed = [sum(min(v[c], toxicity.DISCOUNT) for v in level.values()) / total[c - 1] for c in (1, 2)]
+        unknown += math.log(freed[0] / freed[1])
+        for key, (expression, *n) in level.items():
+            if max(n) > toxicity.DISCOUNT:
+                shared = sum(n[c] / total[c] for c in (0, 1)) / 2
+                lower = likelier[expression[1:]] if size == 2 else (1, 1)
+                toxic, ordinary = likelier[expression] = [
+                    max(n[c] - toxicity.DISCOUNT, 0) / total[c] / shared + freed[c] * lower[c] for c in (0, 1)]
+                known.add(key)
+                assert learned[key] == pytest.approx(math.log(toxic / ordinary) - unknown, abs=1e-9)
+    assert learned.keys() == known
+
+
+def test_toxicity_of_repeated_rows(spark):
+    """Made-up texts: a row that stands there three times scores as it does once."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=30) + ["grobian"] * (i % 3 == 0) + rng.choices("abcdefgh", k=3))) for i in range(90)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90) for _ in range(1 + i % 2)], "doc_id long, toxic int")
+    scores: dict = {}
+    for r in toxicity.score_documents(spark.createDataFrame(rows + [rows[5]] * 2 + [rows[6]] * 2, "doc_id long, text string"), labels).collect():
+        scores.setdefault(r.doc_id, []).append((r.score, r.predicted))
+    assert len(scores[5]) == len(scores[6]) == 3 and all(len(set(s)) == 1 for s in scores.values())
+    assert all(s[0][1] == int(i % 3 == 0) for i, s in scores.items())
+
+
 def test_neighbours_against_brute_force(spark):
     x = np.random.default_rng(5).normal(size=(400, 16))
     x[10:30] = x[10]
