@@ -144,19 +144,23 @@ def test_surroundings_and_differences_against_brute_force(spark):
     rng = random.Random(7)
     texts = [(" ".join(rng.choices("abcdefgh", [9, 7, 5, 3, 2, 2, 1, 1 + 5 * (i % 3 == 0)], k=rng.randint(0, 12))), int(i % 3 == 0)) for i in range(60)]
     texts += [texts[3]] * 5 + [(None, 1), ("", 0)]
-    around, documents = ({(k, c): {} for k in (1, 2) for c in (0, 1)} for _ in range(2))
-    for i, (text, toxic) in enumerate(texts):
+    around: dict = {(k, c): {} for k in (1, 2) for c in (0, 1)}
+    for text, toxic in texts:
         words = ["<", *(text or "").split(), ">"]
         for size in (1, 2):
-            for at in range(1, len(words) - size):
+            # Words come first in the hashes, then pairs.
+            hashes = toxicity.expressions(text)[1].tolist()[0 if size == 1 else len(words) - 2:]
+            least: dict = {}
+            for at, of_words in zip(range(1, len(words) - size), hashes):
                 key = tuple(words[at:at + size])
-                around[size, toxic].setdefault(key, set()).add((words[at - 1], words[at + size]))
-                documents[size, toxic].setdefault(key, set()).add(i)
+                least[key] = min(least.get(key, (1 << 64, None)), (of_words, (words[at - 1], words[at + size])))
+            for key, (_, between) in least.items():
+                around[size, toxic].setdefault(key, set()).add(between)
     hashed = {}
     for size in (1, 2):
         for key in around[size, 0].keys() | around[size, 1].keys():
             words = toxicity.word_hashes(" ".join(key))
-            count = [min(len(around[size, c].get(key, ())), len(documents[size, c].get(key, ()))) for c in (1, 0)]
+            count = [len(around[size, c].get(key, ())) for c in (1, 0)]
             hashed[int((words if size == 1 else toxicity.pair_hashes(words)).view("int64")[0])] = (key, *count)
     counts = toxicity.count_surroundings(spark.createDataFrame(texts, "text string, toxic int"))
     assert {r.key: (r.last != 0, r.t, r.o) for r in counts.collect()} == {k: (len(v[0]) == 2, *v[1:]) for k, v in hashed.items()}
