@@ -184,6 +184,20 @@ def test_surroundings_and_differences_against_brute_force(spark):
     assert learned.keys() == known
 
 
+def test_toxicity_learns_from_every_label(spark):
+    """Made-up texts: a word that only 3 of 60,000 labelled documents hold is learned, too."""
+    rare = [5, 1005, 2009]
+    docs = spark.range(60_000).selectExpr(
+        "id as doc_id", "translate(cast((id >> 1) % 1000 as string), '0123456789', 'abcdefghij') as a",
+        "translate(cast((id >> 1) % 997 as string), '0123456789', 'klmnopqrst') as b",
+        f"case when id in ({', '.join(map(str, rare))}) then 'mumpitz' when id % 2 = 1 then 'grobian' else 'flower' end as c")
+    docs = docs.selectExpr("doc_id", "concat_ws(' ', a, c, b) as text")
+    labels = spark.range(60_000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    scores = {r.doc_id: r for r in toxicity.score_documents(docs, labels).collect()}
+    assert not any(scores[i].held_out for i in rare)
+    assert min(scores[i].score for i in rare) > max(r.score for i, r in scores.items() if i % 2 == 0)
+
+
 def test_toxicity_of_repeated_rows(spark):
     """Made-up texts: a row that stands there three times scores as it does once."""
     rng = random.Random(4)
