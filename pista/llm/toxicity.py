@@ -148,13 +148,19 @@ def _firsts(x: np.ndarray) -> np.ndarray:
     return np.append(True, x[1:] != x[:-1])[:len(x)]
 
 
-def _distinct(keys: np.ndarray, last: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct expressions in order, their last words, where each one's surroundings start, and the distinct surroundings."""
+def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct expressions in order, their last words, where each one's surroundings start, and the distinct surroundings.
+
+    Empties ``columns``, which are expressions, last words and surroundings.
+    """
+    around, last, keys = columns.pop(), columns.pop(), columns.pop()
     order = np.lexsort((around, keys))
-    keys, last, around = keys[order], last[order], around[order]
+    keys = keys[order]
     new = _firsts(keys)
+    keys, last = keys[new], last[order[new]]
+    around = around[order]
     kept = new | _firsts(around)
-    return keys[new], last[new], np.flatnonzero(new[kept]), around[kept]
+    return keys, last, np.flatnonzero(new[kept]), around[kept]
 
 
 def count_surroundings(learned: DataFrame) -> DataFrame:
@@ -168,7 +174,10 @@ def count_surroundings(learned: DataFrame) -> DataFrame:
     bits = (size // COUNTED_TEXT).bit_length() + 3
 
     def send(parts):
-        keys, last, starts, around = _distinct(*map(np.concatenate, zip(*parts)))
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        # Memory is given back as soon as it has served.
+        parts.clear()
+        keys, last, starts, around = _distinct(columns)
         ends = np.append(starts[1:], len(around))
         cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
         rows = [(part, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(last[a:b]), _packed((ends - starts)[a:b]),
@@ -187,7 +196,7 @@ def count_surroundings(learned: DataFrame) -> DataFrame:
                 gathered += len(at)
                 if gathered >= GATHERED:
                     yield send(parts)
-                    parts, gathered = [], 0
+                    gathered = 0
         if gathered:
             yield send(parts)
 
@@ -197,7 +206,7 @@ def count_surroundings(learned: DataFrame) -> DataFrame:
             sizes = _unpacked(sizes, np.int64)
             parts.append((np.repeat(np.cumsum(_unpacked(keys, np.uint64)), sizes), np.repeat(_unpacked(last, np.uint64), sizes),
                           np.frombuffer(around.as_buffer(), np.uint32)))
-        keys, last, starts, around = _distinct(*map(np.concatenate, zip(*parts)))
+        keys, last, starts, around = _distinct([np.concatenate(c) for c in zip(*parts)])
         toxic = np.add.reduceat((around & np.uint32(1)).astype(np.float64), starts)
         return pa.table({"key": keys.view(np.int64), "last": last.view(np.int64), "t": toxic, "o": np.diff(starts, append=len(around)) - toxic})
 
