@@ -1,9 +1,13 @@
 """Consecutive numbering and running counters against a brute-force numbering."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from pista.operators.keys import exists_in, first_marks
+from pista.functions import ci_key
+from pista.operators.keys import exists_in, first_marks, text_keys
 from pista.operators.numbering import consecutive_ids, running_count
+from pista.plans import tickets
+from pista.specs import TABLES
 
 
 def test_running_count_matches_brute_force(spark):
@@ -47,3 +51,26 @@ def test_exists_in(spark):
     parent = spark.createDataFrame([(1,), (1,), (5,), (9,)], "id bigint")
     got = {r.v: r._has_v for r in exists_in(df, "v", parent).collect()}
     assert got == {1: True, 2: False, None: False, 5: True}
+
+
+@pytest.mark.parametrize("texts", [
+    ["ab1", "AB1 ", "\u00e1b1", "a\u0301b1", "ab2", "", "  ", None],
+    # Also texts that only the collation can tell to be equal.
+    ["stra\u00dfe", "STRASSE", "\u00df", "ss ", "\uff11\uff12", "12", "\u65e5\u672c", "\u65e5\u672c ", "\u00d8", "o", "a\tb", "ab", None],
+])
+def test_text_keys_are_equal_where_the_collation_says_so(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    keyed = text_keys(df)(df, "t", "k")
+    assert keyed.filter("t is null or k is null").collect() == [(None, None)]
+    pairs = keyed.crossJoin(keyed.toDF("t2", "k2"))
+    assert pairs.filter((F.col("k") == F.col("k2")) != (ci_key("t") == ci_key("t2"))).isEmpty()
+
+
+def test_tickets_are_not_joined_by_collation(spark):
+    cells = [("a.csv", "ticket_aereo", 0, ["pnr", "pasajero_id", "vuelo_id", "estado_ticket"]), ("a.csv", "ticket_aereo", 1, ["ab1", "1", "1", "USADO"])]
+    feed = spark.createDataFrame(cells, TABLES["hoja_carga"].ddl)
+    stored = spark.createDataFrame([(7, "\u00c1B1", 1, 1)], "id bigint, pnr string, pasajero_id bigint, vuelo_id bigint")
+    ids = spark.createDataFrame([(1,)], "id bigint")
+    found = tickets.evaluate_ticket_feed(tickets.ticket_feed_rows(feed), stored, ids, ids)
+    assert [(r.accion, r._stored_id) for r in found.collect()] == [("actualizado", 7)]
+    assert "collationkey" not in found._jdf.queryExecution().toString().lower()
