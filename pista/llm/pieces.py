@@ -10,7 +10,6 @@ run, and all segmentations decode to the text they came from.
 
 from __future__ import annotations
 
-import bisect
 import heapq
 import re
 import zlib
@@ -31,10 +30,12 @@ DROPOUT = 0.1
 LONGEST = 64
 #: Words that are merged side by side.
 BULK = 4096
+#: Characters below this one are Latin.
+LATIN = 0x250
 #: Number of the first symbol that is no piece, and of what stands behind a word's end.
 OTHER, END = 1 << 24, (1 << 31) - 1
 #: Rank of a pair that can't merge.
-NEVER = (1 << 63) - 1
+NEVER = (1 << 31) - 1
 
 
 class Pieces:
@@ -62,14 +63,19 @@ class Pieces:
         ranked = sorted(self.ids, key=lambda p: -sp.get_score(self.ids[p]))
         self.ranks = {p: k for k, p in enumerate(ranked)}
         # In bulk a symbol is a number: the rank of a piece, or OTHER and the code point of a character that is none.
-        self.symbols = np.arange(0x110000, dtype=np.int64) + OTHER
+        self.symbols = np.arange(0x110000, dtype=np.int32) + OTHER
         for p, k in self.ranks.items():
             if len(p) == 1:
                 self.symbols[ord(p)] = k
         self.piece_ids = np.array([self.ids[p] for p in ranked], np.int32)
         pairs = sorted((self._number(p[:i]) << 32 | self._number(p[i:]), k) for p, k in self.ranks.items()
                        for i in range(1, len(p)) if self._number(p[:i]) >= 0 and self._number(p[i:]) >= 0)
-        self.pairs, self.merged = (np.array(column, np.int64) for column in zip(*pairs, (NEVER, NEVER)))
+        self.pairs, self.merged = (np.array(column, kind) for column, kind in zip(zip(*pairs, ((1 << 63) - 1, NEVER)), (np.int64, np.int32)))
+        # Pairs of Latin letters and marks, the most frequent ones, are looked up directly.
+        latin = np.array([*range(1, LATIN), ord(MARK)])
+        self.places = np.full(0x110000, -1, np.int16)
+        self.places[latin] = np.arange(len(latin))
+        self.latin = self._ranks_of(*np.meshgrid(self.symbols[latin], self.symbols[latin], indexing="ij"))
         self.dropout = dropout
         self.seed = seed
         #: Uniform draws of the seed, looked up by hash.
@@ -96,8 +102,9 @@ class Pieces:
     def _segment(self, words: list[str], variants: list[int]) -> list[bytes]:
         """Packed piece ids of many words, each in its own variant."""
         out = [b""] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        short = bisect.bisect_right(order, LONGEST, key=lambda i: len(words[i]))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable").tolist()
+        short = int((lengths <= LONGEST).sum())
         for a in range(0, short, BULK):
             part = order[a:min(a + BULK, short)]
             for i, ids in zip(part, self._merge([words[i] for i in part], [variants[i] for i in part])):
@@ -113,9 +120,9 @@ class Pieces:
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that each pair of symbols merges into, or NEVER."""
-        pairs = left << 32 | right
+        pairs = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, pairs)
-        return np.where(self.pairs[at] == pairs, self.merged[at], NEVER)
+        return np.where(self.pairs[at] == pairs, self.merged[at], np.int32(NEVER))
 
     def _merge(self, words: list[str], variants: list[int]) -> list[bytes]:
         """Merge words of similar length side by side, one step of each word's agenda at a time.
@@ -126,9 +133,13 @@ class Pieces:
         width = int(lengths[-1])
         columns = np.arange(width + 1)
         texts = np.array(words, f"<U{width + 1}").view(np.uint32).reshape(len(words), width + 1)
-        symbols = np.where(columns < lengths[:, None], self.symbols[texts], END)
-        agenda = self._ranks_of(symbols[:, :-1], symbols[:, 1:])
-        keys = np.array([self._key(w, v) for w, v in zip(words, variants)])
+        symbols = np.where(columns < lengths[:, None], self.symbols[texts], np.int32(END))
+        places = self.places[texts]
+        agenda = self.latin[places[:, :-1], places[:, 1:]]
+        others = ((places[:, :-1] < 0) | (places[:, 1:] < 0)).nonzero()
+        agenda[others] = self._ranks_of(symbols[:, :-1][others], symbols[:, 1:][others])
+        seed = self.seed & 0xFFFFFFFF
+        keys = np.array([zlib.crc32(w.encode(), seed) for w in words]) + np.array(variants) * 40503
         done, rows = np.full_like(symbols, END), np.arange(len(words))
         while len(rows):
             at = agenda.argmin(axis=1)
@@ -139,19 +150,17 @@ class Pieces:
                 rows, symbols, agenda, keys, lengths, at, best = (x[going] for x in (rows, symbols, agenda, keys, lengths, at, best))
             skipped = self.draws[(keys + at * 104729 + lengths * 1299709 + best * 7919) & 0xFFFF] < self.dropout
             agenda[skipped, at[skipped]] = NEVER
+            # What stands behind a merged pair moves up by one.
+            behind = columns[:-1] > np.where(skipped, width, at)[:, None]
+            symbols[:, :-1] = np.where(behind, symbols[:, 1:], symbols[:, :-1])
+            agenda[:, :-1] = np.where(behind[:, :-1], agenda[:, 1:], agenda[:, :-1])
             merging = np.flatnonzero(~skipped)
             at, best = at[merging], best[merging]
-            # What stands behind a merged pair moves up by one.
-            source = np.minimum(columns + (columns > at[:, None]), width)
-            moved = np.take_along_axis(symbols[merging], source, 1)
-            moved[np.arange(len(at)), at] = best
-            ranks = np.take_along_axis(agenda[merging], np.minimum(source[:, :-1], width - 1), 1)
-            ranks[:, -1] = NEVER
-            here = np.arange(len(at))
-            ranks[here, at] = self._ranks_of(best, moved[here, at + 1])
-            here = here[at > 0]
-            ranks[here, at[here] - 1] = self._ranks_of(moved[here, at[here] - 1], best[here])
-            symbols[merging], agenda[merging] = moved, ranks
+            symbols[merging, at] = best
+            agenda[merging, at] = self._ranks_of(best, symbols[merging, at + 1])
+            inner = at > 0
+            here, before = merging[inner], at[inner] - 1
+            agenda[here, before] = self._ranks_of(symbols[here, before], best[inner])
             lengths[merging] -= 1
         kept = done != END
         ends = np.cumsum(kept.sum(axis=1) * 4).tolist()

@@ -395,3 +395,10 @@ def test_archives_round_trip(spark, tmp_path):
     captures = warc.assemble_captures(warc.read_records(spark, f"{tmp_path}/w")).collect()
     assert sorted(bytes(c.response.payload).decode() for c in captures) == sorted(p or "" for p in payloads)
     assert all(c.request is None and bytes(c.metadata.payload) == b"k: v" for c in captures)
+
+
+def test_words_merge_side_by_side_as_they_do_alone(model_bytes):
+    vocabulary = pieces.Pieces(model_bytes, 0.0)
+    words = [pieces.MARK + w for w in ("the", "Überraschung", "naïve-ish", "пример", "ab日本cd", "12:30", "a\0b", "x", "ελληνικά", "mixedпримерword")]
+    alone = [[i for s in vocabulary._merge_long(list(w), 0) for i in vocabulary._spelled(s)] for w in words]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in vocabulary._segment(words, [0] * len(words))] == alone
